@@ -18,7 +18,7 @@ staged under the folder and only published when the write job commits, so a
 failed or retried task leaves nothing visible; each run adds new shards and
 never overwrites earlier ones.  With option ``fileColumn`` the rows of each
 task are written to the file named in that column instead (gzip if the name
-ends in ``.gz``).  Content-Length is always the true length of the block.
+ends in ``.gz``, unless option ``compress`` says otherwise).  Content-Length is always the true length of the block.
 
 Files are accessed through ``pyarrow.fs``, so local paths and any URI that
 pyarrow understands (``hdfs://``, ``s3://``, ``gs://``) work alike.
@@ -347,7 +347,8 @@ class WarcWriter(DataSourceWriter):
         self.folder = (options.get("path") or "").rstrip("/")
         if not self.folder:
             raise ValueError("warc: no output folder given")
-        self.compress = options.get("compress", "true").lower() == "true"
+        given = options.get("compress")
+        self.compress = None if given is None else given.lower() == "true"
         self.file_column = options.get("fileColumn")
         self.prefix = options.get("prefix", "part")
         self.job = uuid.uuid4().hex[:12]
@@ -367,9 +368,9 @@ class WarcWriter(DataSourceWriter):
                 data = row.asDict(recursive=True)
                 if self.file_column:
                     final = str(data[self.file_column])
-                    gz = final.endswith(".gz")
+                    gz = final.endswith(".gz") if self.compress is None else self.compress
                 else:
-                    gz = self.compress
+                    gz = self.compress is not False
                     final = f"{self.prefix}-{self.job}-{part:05d}.warc" + (".gz" if gz else "")
                 if final not in streams:
                     tmp = f"{self.staging}/{part:05d}-{attempt}-{len(streams):04d}-{os.path.basename(final)}"
@@ -454,13 +455,17 @@ def read_warc(
     return reader.load()
 
 
-def write_warc(df: DataFrame, folder: str, compress: bool = True, file_column: str | None = None,
+def write_warc(df: DataFrame, folder: str, compress: bool | None = None, file_column: str | None = None,
                prefix: str = "part") -> None:
-    """Append ``df``'s rows to ``folder`` as archive shards (see module doc)."""
+    """Append ``df``'s rows to ``folder`` as archive shards (see module doc).
+
+    ``compress`` defaults to gzip for shards, and to the file name's suffix
+    with ``file_column``.
+    """
     register(df.sparkSession)
-    writer = df.write.format("warc").mode("append").option("compress", str(compress).lower()).option(
-        "prefix", prefix
-    )
+    writer = df.write.format("warc").mode("append").option("prefix", prefix)
+    if compress is not None:
+        writer = writer.option("compress", str(compress).lower())
     if file_column:
         writer = writer.option("fileColumn", file_column)
     writer.save(folder)
