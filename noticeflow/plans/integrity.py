@@ -66,30 +66,38 @@ def with_bad_column(requests: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_COLUMNS, first_bad_column(requests, REQUESTS).alias("bad_column"))
 
 
-def split_requests(spark: SparkSession, requests: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def split_schema() -> StructType:
+    """Layout of a split: raw columns, parsed timestamp, bad column, status."""
+    return StructType(
+        list(RAW_REQUEST_SCHEMA.fields)
+        + [
+            StructField("request_ts", TimestampNTZType()),
+            StructField("bad_column", StringType()),
+            StructField("status", StringType()),
+        ]
+    )
+
+
+def split_requests(
+    spark: SparkSession, requests: DataFrame, out_dir: str, overwrite: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Write valid rows typed and invalid rows to quarantine, in one pass.
 
     One job writes ``out_dir`` partitioned by ``status`` (``valid`` or
     ``quarantined``); the two returned tables read their partition back.
-    Typed rows plus quarantined rows equal the input rows.
+    Typed rows plus quarantined rows equal the input rows.  ``overwrite``
+    replaces an earlier split in ``out_dir`` (a replayed stream batch).
     """
     checked = with_bad_column(requests)
     staged = checked.select(
-        *REQUEST_COLUMNS,
+        *[F.col(f.name).cast(f.dataType) for f in RAW_REQUEST_SCHEMA.fields],
         parse_strict_ts("request_date").alias("request_ts"),
         "bad_column",
         F.when(F.col("bad_column").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
     )
-    staged.write.mode("errorifexists").partitionBy("status").parquet(out_dir, compression="zstd")
-    schema = StructType(
-        list(checked.select(*REQUEST_COLUMNS).schema.fields)
-        + [
-            StructField("request_ts", TimestampNTZType()),
-            StructField("bad_column", StringType()),
-            StructField("status", StringType()),
-        ]
-    )
-    written = spark.read.schema(schema).parquet(out_dir)
+    mode = "overwrite" if overwrite else "errorifexists"
+    staged.write.mode(mode).partitionBy("status").parquet(out_dir, compression="zstd")
+    written = spark.read.schema(split_schema()).parquet(out_dir)
     typed = written.where(F.col("status") == "valid").select(*TYPED_REQUEST_COLUMNS)
     quarantined = written.where(F.col("status") == "quarantined").select(*REQUEST_COLUMNS, "bad_column")
     return typed, quarantined
@@ -256,8 +264,9 @@ def run_domain_request_pairs(spark: SparkSession, base: str) -> DataFrame:
 STRICT_DATE_SQL = """(strftime(try_strptime(request_date, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ')
                       = request_date AND NOT starts_with(request_date, '0000'))"""
 
-QUARANTINE_INVALID_REQUESTS_SQL = f"""
-SELECT * FROM (SELECT *, CASE WHEN request_id < 0 THEN 'request_id'
+# Every request row with the first column that fails validation (null if none).
+REQUEST_BAD_COLUMN_SQL = f"""
+SELECT *, CASE WHEN request_id < 0 THEN 'request_id'
                WHEN request_date IS NOT NULL AND NOT coalesce({STRICT_DATE_SQL}, false) THEN 'request_date'
                WHEN owner_id < 0 OR owner_id >= 4294967296 THEN 'owner_id'
                WHEN reporter_id < 0 OR reporter_id >= 4294967296 THEN 'reporter_id'
@@ -265,7 +274,10 @@ SELECT * FROM (SELECT *, CASE WHEN request_id < 0 THEN 'request_id'
                WHEN urls_not_indexed < 0 OR urls_not_indexed >= 4294967296 THEN 'urls_not_indexed'
                WHEN urls_no_action < 0 OR urls_no_action >= 4294967296 THEN 'urls_no_action'
                WHEN urls_pending < 0 OR urls_pending >= 4294967296 THEN 'urls_pending' END AS bad_column
-FROM takedown_requests) WHERE bad_column IS NOT NULL"""
+FROM takedown_requests"""
+
+QUARANTINE_INVALID_REQUESTS_SQL = f"""
+SELECT * FROM ({REQUEST_BAD_COLUMN_SQL}) WHERE bad_column IS NOT NULL"""
 
 MERGE_REQUEST_REEXPORTS_SQL = """
 SELECT * EXCLUDE (pos) FROM (SELECT *, row_number() OVER () AS pos FROM takedown_requests)

@@ -78,6 +78,8 @@ class WarcFormatError(ValueError):
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
     return pafs.FileSystem.from_uri(path if "://" in path else f"file://{os.path.abspath(path)}")
 
 
@@ -424,18 +426,16 @@ class WarcDataSource(DataSource):
         return WarcWriter(self.options, overwrite)
 
 
-_registered: set[str] = set()
-
-
 def register(spark: SparkSession) -> None:
-    """Make the ``warc`` format available in this session."""
+    """Make the ``warc`` format available in this session.
+
+    Registration is per session (streaming batches run in a cloned session),
+    so it is repeated on every call; it only records the class.
+    """
     from noticeflow.shipping import ship_package
 
     ship_package(spark)
-    key = spark.sparkContext.applicationId
-    if key not in _registered:
-        spark.dataSource.register(WarcDataSource)
-        _registered.add(key)
+    spark.dataSource.register(WarcDataSource)
 
 
 def read_warc(
