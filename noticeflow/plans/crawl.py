@@ -353,7 +353,7 @@ def run_write_warc_archive(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the replayed crawl: outcome of every frontier URL.
+# Expected-result SQL (DuckDB) for the replayed crawl: outcome of every frontier URL.
 RESUMABLE_CRAWL_SQL = f"""
 WITH f AS (SELECT DISTINCT notice_url AS url FROM takedown_requests
            WHERE (notice_url LIKE 'http://%' OR notice_url LIKE 'https://%')

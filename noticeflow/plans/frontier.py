@@ -190,7 +190,7 @@ def run_latest_capture_per_url(spark: SparkSession, base: str) -> DataFrame:
     return latest_capture_per_url(_records(spark, base))
 
 
-# Reference SQL (DuckDB) for the jobs above.  Python's str.strip() set of
+# Expected-result SQL (DuckDB) for the jobs above.  Python's str.strip() set of
 # whitespace characters, spelled out for DuckDB's trim.
 _WS_SQL = (
     "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)"

@@ -260,7 +260,7 @@ def run_domain_request_pairs(spark: SparkSession, base: str) -> DataFrame:
     return domain_request_pairs(read_table(spark, base, DOMAINS), read_table(spark, base, REQUESTS))
 
 
-# Reference SQL (DuckDB) for the checks above.
+# Expected-result SQL (DuckDB) for the checks above.
 STRICT_DATE_SQL = """(strftime(try_strptime(request_date, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ')
                       = request_date AND NOT starts_with(request_date, '0000'))"""
 

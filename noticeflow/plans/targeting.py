@@ -38,7 +38,7 @@ from noticeflow.sources.tables import DOMAINS, REQUESTS, UNACTIONED, read_table
 
 OTHER_AGGREGATED = "Other Aggregated"
 
-# Reference SQL (DuckDB) for the platform category of ``domain``, written out
+# Expected-result SQL (DuckDB) for the platform category of ``domain``, written out
 # by hand for the SQL checks below.
 DOMAIN_CATEGORY_SQL = """CASE
   WHEN domain IS NULL THEN 'Unknown'
@@ -63,7 +63,7 @@ DOMAIN_CATEGORY_SQL = """CASE
     OR contains(lower(domain), 'watch') THEN 'Streaming (Generic)'
   ELSE 'Other/Unknown' END"""
 
-# Reference SQL (DuckDB): distinct requests per month and category, and the
+# Expected-result SQL (DuckDB): distinct requests per month and category, and the
 # share of the month's summed counts.
 PLATFORM_SHARE_SQL = f"""
 WITH r AS (SELECT request_id, {REQUEST_MONTH_SQL} AS month FROM takedown_requests),
@@ -380,7 +380,7 @@ def run_request_domain_fanout(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above.
+# Expected-result SQL (DuckDB) for the reports above.
 _PAIRS_SQL = f"""pairs AS (
   SELECT d.request_id, d.domain, {DOMAIN_CATEGORY_SQL.replace("domain", "d.domain")} AS category,
          r.month, r.owner_name

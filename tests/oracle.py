@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same tables."""
+"""Comparing a Spark result with a DuckDB query of the expected result over the same tables."""
 
 from __future__ import annotations
 

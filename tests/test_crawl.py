@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__[4:] for x in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality checks against reference SQL and hand-made rows."""
+"""Data-quality checks against expected-result SQL and hand-made rows."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__[4:] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), duck(base), sql)
 
