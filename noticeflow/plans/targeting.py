@@ -190,18 +190,31 @@ def top_targeted_domains(domains: DataFrame, n: int = 25) -> DataFrame:
     return top_n(counts, "request_count", ["domain"], n)
 
 
-def owner_category_mix(requests: DataFrame, domains: DataFrame) -> DataFrame:
-    """How each owner's distinct requests spread over categories."""
-    pairs = join_domains_requests(
-        domain_categories(domains), requests.select("request_id", "owner_name")
-    )
+def category_mix(requests: DataFrame, domains: DataFrame, by: str) -> DataFrame:
+    """How the distinct requests of each value of ``by`` spread over categories.
+
+    A request counts once in every category it touches.  The (request, ``by``,
+    category) triples are deduplicated before the count, so a hot sender only
+    weighs on the partial aggregation, never on one task's distinct set.
+    """
+    pairs = join_domains_requests(domain_categories(domains), requests.select("request_id", by))
     cells = (
-        pairs.select("request_id", "owner_name", "category")
+        pairs.select("request_id", by, "category")
         .distinct()
-        .groupBy("owner_name", "category")
+        .groupBy(by, "category")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
-    return cells.withColumn("share", share_of_group("request_count", ["owner_name"]))
+    return cells.withColumn("share", share_of_group("request_count", [by]))
+
+
+def owner_category_mix(requests: DataFrame, domains: DataFrame) -> DataFrame:
+    """How each owner's distinct requests spread over categories."""
+    return category_mix(requests, domains, "owner_name")
+
+
+def reporter_category_mix(requests: DataFrame, domains: DataFrame) -> DataFrame:
+    """How each reporting organisation's distinct requests spread over categories."""
+    return category_mix(requests, domains, "reporter_name")
 
 
 def unactioned_urls_by_category(unactioned: DataFrame) -> DataFrame:
@@ -347,6 +360,10 @@ def run_owner_category_mix(spark: SparkSession, base: str) -> DataFrame:
     return owner_category_mix(*_pair_inputs(spark, base, "owner_name"))
 
 
+def run_reporter_category_mix(spark: SparkSession, base: str) -> DataFrame:
+    return reporter_category_mix(*_pair_inputs(spark, base, "reporter_name"))
+
+
 def run_unactioned_urls_by_category(spark: SparkSession, base: str) -> DataFrame:
     return unactioned_urls_by_category(read_table(spark, base, UNACTIONED, ["request_id", "domain", "url"]))
 
@@ -383,9 +400,9 @@ def run_request_domain_fanout(spark: SparkSession, base: str) -> DataFrame:
 # Expected-result SQL (DuckDB) for the reports above.
 _PAIRS_SQL = f"""pairs AS (
   SELECT d.request_id, d.domain, {DOMAIN_CATEGORY_SQL.replace("domain", "d.domain")} AS category,
-         r.month, r.owner_name
+         r.month, r.owner_name, r.reporter_name
   FROM takedown_domains d
-  JOIN (SELECT request_id, owner_name, {REQUEST_MONTH_SQL} AS month FROM takedown_requests) r
+  JOIN (SELECT request_id, owner_name, reporter_name, {REQUEST_MONTH_SQL} AS month FROM takedown_requests) r
     ON d.request_id = r.request_id)"""
 
 CATEGORIZE_DOMAINS_SQL = f"""
@@ -430,6 +447,12 @@ WITH {_PAIRS_SQL},
 SELECT owner_name, category, request_count,
        request_count / sum(request_count) OVER (PARTITION BY owner_name) AS share FROM c"""
 
+REPORTER_CATEGORY_MIX_SQL = f"""
+WITH {_PAIRS_SQL},
+     c AS (SELECT reporter_name, category, count(DISTINCT request_id) AS request_count FROM pairs GROUP BY ALL)
+SELECT reporter_name, category, request_count,
+       request_count / sum(request_count) OVER (PARTITION BY reporter_name) AS share FROM c"""
+
 UNACTIONED_URLS_BY_CATEGORY_SQL = f"""
 SELECT {DOMAIN_CATEGORY_SQL} AS category, count(*) AS url_rows, count(DISTINCT url) AS distinct_urls,
        count(DISTINCT request_id) AS distinct_requests
