@@ -65,3 +65,18 @@ def month_start(ts: Column | str) -> Column:
 def request_month(date_text: Column | str) -> Column:
     """Month of a raw request date; null when the date is null or invalid."""
     return month_start(parse_strict_ts(date_text))
+
+
+def _seconds_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts).cast("double")
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in days (with fraction) for two ``timestamp_ntz`` values.
+
+    Built from whole days between the dates plus the difference of the times
+    of day, which are zone-free, so the session time zone plays no part.
+    """
+    start, end = _as_col(start), _as_col(end)
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("double")
+    return days + (_seconds_of_day(end) - _seconds_of_day(start)) / 86400.0

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.functions.dates import days_between, month_start, parse_strict_ts
 from noticeflow.functions.urls import URL_KINDS, is_fetchable, url_kind
 from noticeflow.sources.ledger import clean_ledger
 from noticeflow.sources.tables import LEDGER, REQUESTS, UNACTIONED, WARC_RECORDS, read_table
@@ -131,6 +132,49 @@ def notice_capture_coverage(requests: DataFrame, records: DataFrame, url_col: st
     )
 
 
+def notice_capture_lag(
+    requests: DataFrame, records: DataFrame, percentiles: tuple[float, ...] = (0.5, 0.9, 0.99),
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per month of the notice date: how long notice pages took to be archived.
+
+    Each distinct (request id, notice URL, date) with a valid date counts
+    once.  Its lag is the time from the notice date to the earliest archived
+    response for its notice URL, in days; both are zone-less UTC wall-clock
+    times, so the session time zone plays no part.  Per month: notices,
+    notices with a capture, captures dated before the notice, and the
+    ``percentiles`` of the lag over captured notices.
+
+    The earliest capture per URL is a partial aggregation; the join to the
+    notices is a shuffle join on the URL.  Percentiles use
+    ``percentile_approx``, whose memory per month is bounded by ``accuracy``
+    however many notices a month holds (rank error at most 1/``accuracy``).
+    """
+    notices = (
+        requests.select("request_id", F.col("notice_url").alias("url"), parse_strict_ts("request_date").alias("ts"))
+        .where(F.col("ts").isNotNull())
+        .distinct()
+    )
+    first = (
+        records.where((F.col("record_type") == "response") & F.col("target_uri").isNotNull())
+        .groupBy(F.col("target_uri").alias("url"))
+        .agg(F.min("warc_date").alias("first_capture"))
+    )
+    lag = days_between("ts", "first_capture")
+    joined = notices.join(first, "url", "left").select(month_start("ts").alias("month"), lag.alias("lag_days"))
+    quantiles = F.percentile_approx("lag_days", list(percentiles), accuracy)
+    summary = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count("lag_days").alias("captured"),
+        F.count_if(F.col("lag_days") < 0).alias("captured_before_notice"),
+        quantiles.alias("q"),
+    )
+    names = [f"p{round(p * 100):02d}_lag_days" for p in percentiles]
+    return summary.select(
+        "month", "notices", "captured", "captured_before_notice", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]
+    ).orderBy("month")
+
+
 def ledger_without_archive(completed: DataFrame, records: DataFrame) -> DataFrame:
     """Ledger URLs with no archived response record."""
     responses = records.where(F.col("record_type") == "response").select(F.col("target_uri").alias("url"))
@@ -186,6 +230,11 @@ def run_notice_capture_coverage(spark: SparkSession, base: str) -> DataFrame:
     return notice_capture_coverage(_notice_urls(spark, base), _records(spark, base))
 
 
+def run_notice_capture_lag(spark: SparkSession, base: str) -> DataFrame:
+    requests = read_table(spark, base, REQUESTS, ["request_id", "notice_url", "request_date"])
+    return notice_capture_lag(requests, _records(spark, base))
+
+
 def run_latest_capture_per_url(spark: SparkSession, base: str) -> DataFrame:
     return latest_capture_per_url(_records(spark, base))
 
@@ -250,3 +299,27 @@ WITH u AS (SELECT DISTINCT notice_url AS url FROM takedown_requests WHERE {_VALI
      c AS ({LATEST_CAPTURE_PER_URL_SQL})
 SELECT u.url, coalesce(c.captures, 0) AS captures, c.status AS latest_status
 FROM u LEFT JOIN c ON u.url = c.url"""
+
+# Percentiles by the definition ``percentile_approx`` is exact for: the
+# smallest lag whose rank reaches ``p`` of the month's captured notices.
+_LAG_PERCENTILE_SQL = "min(lag) FILTER (WHERE rn >= ceil({p} * k))"
+
+NOTICE_CAPTURE_LAG_SQL = f"""
+WITH n AS (SELECT DISTINCT request_id, notice_url AS url,
+                  try_strptime(request_date, '%Y-%m-%dT%H:%M:%SZ') AS ts
+           FROM takedown_requests
+           WHERE strftime(try_strptime(request_date, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = request_date
+             AND NOT starts_with(request_date, '0000')),
+     c AS (SELECT target_uri AS url, min(warc_date) AS first_capture FROM warc_records
+           WHERE record_type = 'response' AND target_uri IS NOT NULL GROUP BY ALL),
+     j AS (SELECT date_trunc('month', n.ts) AS month,
+                  epoch(c.first_capture - n.ts) / 86400.0 AS lag
+           FROM n LEFT JOIN c ON n.url = c.url),
+     r AS (SELECT month, lag,
+                  row_number() OVER (PARTITION BY month, lag IS NULL ORDER BY lag) AS rn,
+                  count(lag) OVER (PARTITION BY month) AS k FROM j)
+SELECT month, count(*) AS notices, count(lag) AS captured, count(*) FILTER (WHERE lag < 0) AS captured_before_notice,
+       {_LAG_PERCENTILE_SQL.format(p=0.5)} AS p50_lag_days,
+       {_LAG_PERCENTILE_SQL.format(p=0.9)} AS p90_lag_days,
+       {_LAG_PERCENTILE_SQL.format(p=0.99)} AS p99_lag_days
+FROM r GROUP BY ALL ORDER BY month"""

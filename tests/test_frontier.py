@@ -18,6 +18,7 @@ CASES = [
     (f.run_ledger_without_archive, f.LEDGER_WITHOUT_ARCHIVE_SQL),
     (f.run_latest_capture_per_url, f.LATEST_CAPTURE_PER_URL_SQL),
     (f.run_notice_capture_coverage, f.NOTICE_CAPTURE_COVERAGE_SQL),
+    (f.run_notice_capture_lag, f.NOTICE_CAPTURE_LAG_SQL),
 ]
 
 
@@ -47,3 +48,21 @@ def test_ledger_folder_appends(spark, tmp_path):
     led.append(spark.createDataFrame([("http://a/2",), ("http://a/1",)], "url string"))
     led.append(spark.createDataFrame([("http://a/3",)], "url string"))
     assert sorted(r.url for r in led.completed(spark).collect()) == ["http://a/1", "http://a/2", "http://a/3"]
+
+
+def test_capture_lag_percentiles_and_odd_rows(spark):
+    # Made-up notices: ten captured a whole number of days later, one
+    # captured before its notice, one never captured, one with a bad date.
+    reqs = [(i, f"http://n/{i}", "2020-01-01T00:00:00Z") for i in range(1, 11)]
+    reqs += [(11, "http://n/11", "2020-01-05T12:00:00Z"), (12, "http://n/12", "2020-01-02T00:00:00Z"),
+             (13, "http://n/1", "2020-13-01T00:00:00Z"), (1, "http://n/1", "2020-01-01T00:00:00Z")]
+    requests = spark.createDataFrame(reqs, "request_id long, notice_url string, request_date string")
+    recs = [("response", f"2020-01-{1 + i:02d} 00:00:00", f"http://n/{i}") for i in range(1, 11)]
+    recs += [("response", "2020-01-05 00:00:00", "http://n/11"), ("request", "2019-01-01 00:00:00", "http://n/12"),
+             ("response", "2020-03-01 00:00:00", "http://n/1")]
+    records = spark.createDataFrame(recs, "record_type string, warc_date string, target_uri string").selectExpr(
+        "record_type", "cast(warc_date as timestamp_ntz) AS warc_date", "target_uri"
+    )
+    row = f.notice_capture_lag(requests, records).first()
+    assert (row.notices, row.captured, row.captured_before_notice) == (12, 11, 1)
+    assert row.p50_lag_days == 5.0 and row.p90_lag_days == 9.0 and row.p99_lag_days == 10.0
