@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.functions.dates import days_between, month_start, parse_strict_ts
+from noticeflow.functions.categories import categorize
 from noticeflow.functions.urls import URL_KINDS, is_fetchable, url_kind
+from noticeflow.operators.aggregates import share_of_group
+from noticeflow.operators.joins import align_key
+from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL
 from noticeflow.sources.ledger import clean_ledger
-from noticeflow.sources.tables import LEDGER, REQUESTS, UNACTIONED, WARC_RECORDS, read_table
+from noticeflow.sources.tables import DOMAINS, LEDGER, REQUESTS, UNACTIONED, WARC_RECORDS, read_table
 
 
 def notice_url_validity(requests: DataFrame, url_col: str = "notice_url") -> DataFrame:
@@ -175,6 +179,37 @@ def notice_capture_lag(
     ).orderBy("month")
 
 
+def capture_status_by_category(requests: DataFrame, domains: DataFrame, records: DataFrame) -> DataFrame:
+    """HTTP status of archived notice pages, per platform category of the notice.
+
+    A request falls in every category its domain rows touch.  Its status is
+    that of the latest archived response for its notice URL, or null when
+    the page has no archived response.  Per (category, status): distinct
+    requests, and their share of the category's total.
+
+    Every input is reduced before the joins: distinct (request, category)
+    pairs, distinct (request, notice URL) pairs and one row per archived URL;
+    the joins are shuffle joins on the URL and on the request id.
+    """
+    cats = domains.select("request_id", categorize("domain").alias("category")).where(
+        F.col("request_id").isNotNull()
+    ).distinct()
+    notices = requests.select("request_id", F.col("notice_url").alias("url")).distinct()
+    status = response_captures(records).select("url", F.col("latest.http_status").alias("status"))
+    per_request = notices.join(status, "url", "left").select("request_id", "status")
+    cats = align_key(cats, per_request, "request_id")
+    cells = (
+        cats.join(per_request, "request_id", "inner")
+        .select("request_id", "category", "status")
+        .distinct()
+        .groupBy("category", "status")
+        .agg(F.count(F.lit(1)).alias("request_count"))
+    )
+    return cells.withColumn("share", share_of_group("request_count", ["category"])).orderBy(
+        "category", F.asc_nulls_first("status")
+    )
+
+
 def ledger_without_archive(completed: DataFrame, records: DataFrame) -> DataFrame:
     """Ledger URLs with no archived response record."""
     responses = records.where(F.col("record_type") == "response").select(F.col("target_uri").alias("url"))
@@ -235,6 +270,14 @@ def run_notice_capture_lag(spark: SparkSession, base: str) -> DataFrame:
     return notice_capture_lag(requests, _records(spark, base))
 
 
+def run_capture_status_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return capture_status_by_category(
+        read_table(spark, base, REQUESTS, ["request_id", "notice_url"]),
+        read_table(spark, base, DOMAINS, ["request_id", "domain"]),
+        _records(spark, base),
+    )
+
+
 def run_latest_capture_per_url(spark: SparkSession, base: str) -> DataFrame:
     return latest_capture_per_url(_records(spark, base))
 
@@ -323,3 +366,15 @@ SELECT month, count(*) AS notices, count(lag) AS captured, count(*) FILTER (WHER
        {_LAG_PERCENTILE_SQL.format(p=0.9)} AS p90_lag_days,
        {_LAG_PERCENTILE_SQL.format(p=0.99)} AS p99_lag_days
 FROM r GROUP BY ALL ORDER BY month"""
+
+CAPTURE_STATUS_BY_CATEGORY_SQL = f"""
+WITH cats AS (SELECT DISTINCT request_id, {DOMAIN_CATEGORY_SQL} AS category FROM takedown_domains
+              WHERE request_id IS NOT NULL),
+     latest AS ({LATEST_CAPTURE_PER_URL_SQL}),
+     per_request AS (SELECT DISTINCT r.request_id, l.status FROM takedown_requests r
+                     LEFT JOIN latest l ON r.notice_url = l.url),
+     cells AS (SELECT category, status, count(DISTINCT c.request_id) AS request_count
+               FROM cats c JOIN per_request p ON c.request_id = p.request_id GROUP BY ALL)
+SELECT category, status, request_count,
+       request_count / sum(request_count) OVER (PARTITION BY category) AS share
+FROM cells ORDER BY category, status NULLS FIRST"""

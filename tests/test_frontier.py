@@ -19,6 +19,7 @@ CASES = [
     (f.run_latest_capture_per_url, f.LATEST_CAPTURE_PER_URL_SQL),
     (f.run_notice_capture_coverage, f.NOTICE_CAPTURE_COVERAGE_SQL),
     (f.run_notice_capture_lag, f.NOTICE_CAPTURE_LAG_SQL),
+    (f.run_capture_status_by_category, f.CAPTURE_STATUS_BY_CATEGORY_SQL),
 ]
 
 
