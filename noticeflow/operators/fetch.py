@@ -20,7 +20,10 @@ made:
   repeatable for tests and for re-processing recorded traffic.
 
 Fetching runs once per URL inside ``mapInArrow``; callers write its output in
-a single action, since a recomputed fetch would hit the web again.
+a single action, since a recomputed fetch would hit the web again.  The
+number of fetch tasks is set from the number of URLs (``partitions``), not
+left to adaptive execution: a frontier is small in bytes but slow to fetch,
+so coalescing its shuffle by size would put a whole crawl in a few tasks.
 """
 
 from __future__ import annotations
@@ -98,8 +101,9 @@ class Transport:
 
     sleeps = True
 
-    def prepare(self, frontier: DataFrame) -> DataFrame:
-        return frontier
+    def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
+        """The frontier laid out over ``partitions`` tasks (0: transport's choice)."""
+        return frontier.repartition(partitions, "url") if partitions > 0 else frontier
 
     def worker(self) -> "Transport":
         """The part shipped to fetch tasks (must not hold DataFrames)."""
@@ -138,7 +142,7 @@ class ReplayTransport(Transport):
         self.responses = responses
         self.prior_attempts = prior_attempts
 
-    def prepare(self, frontier: DataFrame) -> DataFrame:
+    def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
         served = self.responses.select(
             "url",
             F.col("failing_attempts").alias("_failing"),
@@ -154,7 +158,7 @@ class ReplayTransport(Transport):
             out = out.join(self.prior_attempts.select("url", F.col("prior_attempts").alias("_prior")), "url", "left")
         else:
             out = out.withColumn("_prior", F.lit(0))
-        return out
+        return out.repartition(partitions, "url") if partitions > 0 else out
 
     def worker(self) -> Transport:
         return _ReplayWorker()
@@ -168,11 +172,12 @@ class HttpTransport(Transport):
         self.tasks_per_host = max(1, tasks_per_host)
         self.partitions = partitions
 
-    def prepare(self, frontier: DataFrame) -> DataFrame:
+    def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
         salt = F.pmod(F.xxhash64("url"), F.lit(self.tasks_per_host))
         keys = [url_host("url"), salt]
-        if self.partitions > 0:
-            return frontier.repartition(self.partitions, *keys)
+        n = self.partitions or partitions
+        if n > 0:
+            return frontier.repartition(n, *keys)
         return frontier.repartition(*keys)
 
     def get(self, session, row, attempt, policy):
@@ -225,8 +230,13 @@ def fetch_one(transport: Transport, session, row: dict, policy: RetryPolicy) ->
                 resp.headers, resp.payload, now)
 
 
-def fetch(frontier: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """Fetch every URL of ``frontier`` (column ``url``); one row per input row."""
+def fetch(
+    frontier: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy(), partitions: int = 0
+) -> DataFrame:
+    """Fetch every URL of ``frontier`` (column ``url``); one row per input row.
+
+    ``partitions`` > 0 fixes the number of fetch tasks.
+    """
     names = [f.name for f in FETCH_SCHEMA.fields]
     worker = transport.worker()
 
@@ -244,7 +254,7 @@ def fetch(frontier: DataFrame, transport: Transport, policy: RetryPolicy = Retry
         if rows:
             yield _batch(rows, names)
 
-    return transport.prepare(frontier).mapInArrow(run, FETCH_SCHEMA)
+    return transport.prepare(frontier, partitions).mapInArrow(run, FETCH_SCHEMA)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

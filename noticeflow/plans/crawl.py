@@ -131,6 +131,7 @@ def resumable_crawl(
     archive_dir: str,
     policy: RetryPolicy = RetryPolicy(),
     chunk_urls: int = 100_000,
+    urls_per_task: int = 1_000,
     chunks: int | None = None,
     stop_after_chunks: int | None = None,
     dedupe: bool = True,
@@ -139,7 +140,8 @@ def resumable_crawl(
     """Fetch the pending URLs of ``urls`` chunk by chunk (see the module doc).
 
     ``chunks`` fixes the number of chunks; otherwise it is chosen at the first
-    start so that a chunk holds about ``chunk_urls`` URLs.  With
+    start so that a chunk holds about ``chunk_urls`` URLs.  Each chunk is
+    fetched by about one task per ``urls_per_task`` URLs.  With
     ``stop_after_chunks`` the run returns after committing that many chunks
     in this call, as if interrupted.  ``dedupe=False`` fetches a URL once per
     occurrence in ``urls``.
@@ -158,11 +160,13 @@ def resumable_crawl(
     frontier_dir = f"{run_dir}/frontier/{uuid.uuid4().hex}"
     pending.write.parquet(frontier_dir)
     frontier = spark.read.parquet(frontier_dir)
+    size = frontier.count()
     if _exists(meta):
         n = int(_read_text(meta))
     else:
-        n = chunks if chunks else max(1, math.ceil(frontier.count() / max(1, chunk_urls)))
+        n = chunks if chunks else max(1, math.ceil(size / max(1, chunk_urls)))
         _write_text(meta, str(n))
+    tasks = max(1, math.ceil(size / n / max(1, urls_per_task)))
 
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1][-12:]
     chunk_of = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
@@ -174,7 +178,7 @@ def resumable_crawl(
         if stop_after_chunks is not None and committed_now >= stop_after_chunks:
             return CrawlRun(spark, run_dir, archive_dir, ledger, n, committed_now, False)
         out = f"{run_dir}/results/chunk={i}"
-        fetch(frontier.where(chunk_of == i), transport, policy).write.mode("overwrite").parquet(out)
+        fetch(frontier.where(chunk_of == i), transport, policy, tasks).write.mode("overwrite").parquet(out)
         done = spark.read.schema(FETCH_SCHEMA).parquet(out)
         write_warc(archive_rows(done), archive_dir, prefix=f"crawl-{run_id}-c{i:05d}")
         ledger.append(done.where(F.col("outcome") == "archived").select("url"))
