@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.functions.categories import DEFAULT_LABEL, NULL_LABEL, categorize, category_labels
+from noticeflow.operators.joins import join_domains_requests
+from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL, request_months
+from noticeflow.plans.volume import REQUEST_MONTH_SQL
 from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
 
 COUNTERS = ("urls_removed", "urls_not_indexed", "urls_no_action", "urls_pending")
@@ -123,6 +126,40 @@ def _fit_domain_model(domains, num_features, max_iter, reg_param, holdout_percen
     return model, distinct
 
 
+def domain_category_drift(
+    requests: DataFrame, domains: DataFrame, learned: DataFrame | None = None, min_confidence: float = 0.5
+) -> DataFrame:
+    """Per month: how much of the targeted-domain set the rule list leaves unlabelled.
+
+    A domain counts once in every month in which a request names it (month
+    of the request date; rows without a valid date are left out).  Columns:
+    distinct domains, those the rules label ``Other/Unknown``, their share,
+    and -- when ``learned`` (``domain, confidence``, as returned by
+    :func:`learned_domain_category`) is given -- how many of them the learned
+    model labels with at least ``min_confidence``.
+
+    (domain, month) pairs are deduplicated before the per-month count, so a
+    month's work is spread over the shuffle by domain.
+    """
+    pairs = join_domains_requests(
+        domains.where(F.col("domain").isNotNull()).select("request_id", "domain"), request_months(requests)
+    )
+    per_month = pairs.where(F.col("month").isNotNull()).select("month", "domain").distinct()
+    unlabelled = categorize("domain") == DEFAULT_LABEL
+    figures = [
+        F.count(F.lit(1)).alias("domains"),
+        F.count_if(unlabelled).alias("unlabelled_domains"),
+    ]
+    if learned is not None:
+        confident = learned.where(F.col("confidence") >= min_confidence).select(
+            "domain", F.lit(True).alias("_confident")
+        )
+        per_month = per_month.join(confident, "domain", "left")
+        figures.append(F.count_if(unlabelled & F.coalesce(F.col("_confident"), F.lit(False))).alias("learned_labels"))
+    out = per_month.groupBy("month").agg(*figures)
+    return out.withColumn("unlabelled_share", F.col("unlabelled_domains") / F.col("domains")).orderBy("month")
+
+
 # ------------------------------------------------------------ abusive senders
 
 
@@ -219,8 +256,26 @@ def run_learned_domain_category(spark: SparkSession, base: str) -> DataFrame:
     return learned_domain_category(read_table(spark, base, DOMAINS, ["domain"]))
 
 
+def run_domain_category_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly unlabelled share, with the domain model trained on the same domain rows."""
+    domains = read_table(spark, base, DOMAINS, ["request_id", "domain"])
+    requests = read_table(spark, base, REQUESTS, ["request_id", "request_date"])
+    return domain_category_drift(requests, domains, learned_domain_category(domains.select("domain")))
+
+
 def run_abuser_flag_model(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(
         spark, base, REQUESTS, ["request_id", "reporter_name", "owner_name", "from_abuser", *COUNTERS]
     )
     return abuser_flag_model(requests, read_table(spark, base, DOMAINS, ["request_id", "domain"]))
+
+
+# Expected-result SQL (DuckDB) for the drift report without learned labels.
+DOMAIN_CATEGORY_DRIFT_SQL = f"""
+WITH r AS (SELECT request_id, {REQUEST_MONTH_SQL} AS month FROM takedown_requests),
+     p AS (SELECT DISTINCT r.month, d.domain FROM takedown_domains d JOIN r ON d.request_id = r.request_id
+           WHERE d.domain IS NOT NULL AND r.month IS NOT NULL)
+SELECT month, count(*) AS domains,
+       count(*) FILTER (WHERE ({DOMAIN_CATEGORY_SQL}) = 'Other/Unknown') AS unlabelled_domains,
+       (count(*) FILTER (WHERE ({DOMAIN_CATEGORY_SQL}) = 'Other/Unknown')) / count(*) AS unlabelled_share
+FROM p GROUP BY ALL ORDER BY month"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from noticeflow.functions.categories import DEFAULT_LABEL
 from noticeflow.plans import models as m
 from noticeflow.plans import targeting as t
-from noticeflow.sources.tables import DOMAINS, read_table
-from tests.oracle import duck
+from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
+from tests.oracle import assert_same, duck
 
 
 def test_domain_model_covers_every_unlabelled_domain(spark, sf01):
@@ -72,3 +73,26 @@ def test_abuser_model_scores_every_row_of_odd_tables(spark, odd):
 def test_domain_model_runs_on_odd_tables(spark, odd):
     out = m.run_learned_domain_category(spark, odd)
     assert out.select("domain").distinct().count() == out.count()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_drift_rule_columns_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    requests = read_table(spark, base, REQUESTS, ["request_id", "request_date"])
+    domains = read_table(spark, base, DOMAINS, ["request_id", "domain"])
+    assert_same(m.domain_category_drift(requests, domains), duck(base), m.DOMAIN_CATEGORY_DRIFT_SQL, ordered=True)
+
+
+def test_drift_counts_confident_learned_labels(spark):
+    # Made-up requests and domains for the test.
+    requests = spark.createDataFrame(
+        [(1, "2020-01-03T00:00:00Z"), (2, "2020-01-09T00:00:00Z"), (3, "2020-02-01T00:00:00Z"), (4, "bad")],
+        "request_id long, request_date string",
+    )
+    domains = spark.createDataFrame(
+        [(1, "a.example"), (2, "a.example"), (2, "b.torrent.example"), (3, "c.example"), (3, None), (4, "d.example")],
+        "request_id long, domain string",
+    )
+    learned = spark.createDataFrame([("a.example", 0.9), ("c.example", 0.2)], "domain string, confidence double")
+    rows = [tuple(r) for r in m.domain_category_drift(requests, domains, learned).collect()]
+    assert [r[1:] for r in rows] == [(2, 1, 1, 0.5), (1, 1, 0, 1.0)]
