@@ -184,6 +184,43 @@ def category_totals(requests: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
+def notice_size_distribution(
+    requests: DataFrame, domains: DataFrame, percentiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10000
+) -> DataFrame:
+    """Per month and platform category: how many URLs a notice names.
+
+    A notice's size is the sum of its four URL counters (removed, not
+    indexed, no action, pending).  A request row with a null or negative
+    counter has no size and is only counted in ``invalid_notices``.  Each
+    distinct (request, month, size) falls in every category its domain rows
+    touch.  Per cell: notices, invalid notices, mean, ``percentiles``
+    (``percentile_approx``, memory bounded by ``accuracy`` however many
+    notices a cell holds) and the largest size.
+    """
+    counters = [F.col(c) for c in ("urls_removed", "urls_not_indexed", "urls_no_action", "urls_pending")]
+    valid = None
+    for c in counters:
+        ok = c.isNotNull() & (c >= 0)
+        valid = ok if valid is None else valid & ok
+    size = F.when(valid, counters[0] + counters[1] + counters[2] + counters[3])
+    sized = requests.select("request_id", request_month("request_date").alias("month"), size.alias("size")).distinct()
+    cats = domain_categories(domains).select("request_id", "category").distinct()
+    cells = join_domains_requests(cats, sized)
+    names = [f"p{round(p * 100):02d}_urls" for p in percentiles]
+    q = F.percentile_approx("size", list(percentiles), accuracy)
+    out = cells.groupBy("month", "category").agg(
+        F.count("size").alias("notices"),
+        F.count_if(F.col("size").isNull()).alias("invalid_notices"),
+        F.avg("size").alias("mean_urls"),
+        q.alias("q"),
+        F.max("size").alias("max_urls"),
+    )
+    return out.select(
+        "month", "category", "notices", "invalid_notices", "mean_urls",
+        *[F.col("q")[i].alias(n) for i, n in enumerate(names)], "max_urls",
+    ).orderBy(F.asc_nulls_first("month"), "category")
+
+
 def top_targeted_domains(domains: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` domains (as stored) named in the most distinct requests."""
     counts = domains.groupBy("domain").agg(count_distinct_with_null("request_id").alias("request_count"))
@@ -364,6 +401,12 @@ def run_reporter_category_mix(spark: SparkSession, base: str) -> DataFrame:
     return reporter_category_mix(*_pair_inputs(spark, base, "reporter_name"))
 
 
+def run_notice_size_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return notice_size_distribution(
+        *_pair_inputs(spark, base, "request_date", "urls_removed", "urls_not_indexed", "urls_no_action", "urls_pending")
+    )
+
+
 def run_unactioned_urls_by_category(spark: SparkSession, base: str) -> DataFrame:
     return unactioned_urls_by_category(read_table(spark, base, UNACTIONED, ["request_id", "domain", "url"]))
 
@@ -453,6 +496,27 @@ WITH {_PAIRS_SQL},
 SELECT reporter_name, category, request_count,
        request_count / sum(request_count) OVER (PARTITION BY reporter_name) AS share FROM c"""
 
+# Percentiles by the definition ``percentile_approx`` is exact for: the
+# smallest size whose rank reaches ``p`` of the cell's sized notices.
+_SIZE_PERCENTILE_SQL = "min(size) FILTER (WHERE rn >= ceil({p} * k))"
+
+NOTICE_SIZE_DISTRIBUTION_SQL = f"""
+WITH s AS (SELECT DISTINCT request_id, {REQUEST_MONTH_SQL} AS month,
+                  CASE WHEN urls_removed >= 0 AND urls_not_indexed >= 0 AND urls_no_action >= 0 AND urls_pending >= 0
+                       THEN urls_removed + urls_not_indexed + urls_no_action + urls_pending END AS size
+           FROM takedown_requests),
+     c AS (SELECT DISTINCT request_id, {DOMAIN_CATEGORY_SQL} AS category FROM takedown_domains),
+     j AS (SELECT s.month, c.category, s.size FROM c JOIN s ON c.request_id = s.request_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY month, category, size IS NULL ORDER BY size) AS rn,
+                  count(size) OVER (PARTITION BY month, category) AS k FROM j)
+SELECT month, category, count(size) AS notices, count(*) FILTER (WHERE size IS NULL) AS invalid_notices,
+       avg(size) AS mean_urls,
+       {_SIZE_PERCENTILE_SQL.format(p=0.5)} AS p50_urls,
+       {_SIZE_PERCENTILE_SQL.format(p=0.9)} AS p90_urls,
+       {_SIZE_PERCENTILE_SQL.format(p=0.99)} AS p99_urls,
+       max(size) AS max_urls
+FROM r GROUP BY ALL ORDER BY month NULLS FIRST, category"""
+
 UNACTIONED_URLS_BY_CATEGORY_SQL = f"""
 SELECT {DOMAIN_CATEGORY_SQL} AS category, count(*) AS url_rows, count(DISTINCT url) AS distinct_urls,
        count(DISTINCT request_id) AS distinct_requests
