@@ -302,7 +302,7 @@ def crawl_frontier_result(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def start_archive_decode(
-    archive_dir: str, checkpoint: str, out: str, max_files_per_trigger: int = 0, available_now: bool = False,
+    archive_dir: str, checkpoint: str, out: str, max_files_per_trigger: int = 1000, available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
     """Decode the response records of archive files as they land, each once.
@@ -310,7 +310,9 @@ def start_archive_decode(
     File discovery uses Spark's file stream source on path metadata only
     (file contents are not loaded by it); each batch reads its new files with
     the ``warc`` data source and appends the decoded responses under its
-    batch id.
+    batch id.  A batch takes at most ``max_files_per_trigger`` files (0: no
+    limit), which bounds the list of paths a batch hands to the reader when
+    a large backlog of archives is waiting.
     """
     spark = SparkSession.getActiveSession()
     ship_package(spark)
