@@ -58,6 +58,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, m
     line and becomes an empty text.  Rows that share a ``doc_id`` count as one document,
     and rows without one keep all their lines.
 
+    Column names ``_lines``, ``_spread``, ``_id``, ``_hash`` and ``_drops`` are taken.
+
     Only hashes travel: each document's distinct long lines are hashed where
     they are read, counted with partial sums, and the hashes of shared lines
     are joined back to positions.  Texts are moved once, to meet the positions
@@ -82,14 +84,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, m
         lines.join(shared, ["h1", "h2"]).where("doc_id <> keeper")
         .groupBy("doc_id").agg(F.collect_set("pos").alias("_drops"))
     )
-    kept = F.filter(_split(F.col("text")), lambda x, i: ~F.coalesce(F.array_contains("_drops", i), F.lit(False)))
-    counts = {
-        "n_lines": F.size(_split(F.col("text"))).cast("long"),
-        "n_dropped": (F.size(_split(F.col("text"))) - F.size(kept)).cast("long"),
-    }
-    return docs.drop("_drops", *counts).join(drops, "doc_id", "left").select(
-        *[F.array_join(kept, "\n").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in counts],
-        *[v.alias(k) for k, v in counts.items()],
+    # Lines travel as an array, from which the kept positions are then taken in linear time.
+    added = ("_lines", "_spread", "n_lines", "n_dropped")
+    own = [c for c in docs.columns if c not in added]
+    # Rows without an id match nothing; their texts spread them over the tasks.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    split = docs.select(*[F.col(f"`{c}`") for c in own if c != "text"], _split(F.col("text")).alias("_lines"), spread.alias("_spread"))
+    drops = drops.select(F.col("doc_id").alias("_id"), F.xxhash64("doc_id").alias("_hash"), "_drops")
+    joined = split.join(drops, (F.col("doc_id") == F.col("_id")) & (F.col("_spread") == F.col("_hash")), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops")
+    kept = F.when(F.col("_drops").isNull(), F.col("_lines")).otherwise(F.transform(places, lambda i: F.get("_lines", i)))
+    return joined.select(
+        *[F.array_join(kept, "\n").alias(c) if c == "text" else F.col(f"`{c}`") for c in own],
+        F.size("_lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

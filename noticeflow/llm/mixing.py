@@ -102,7 +102,6 @@ def source_targets(sizes: dict[str | None, int], weights: list[float], share: fl
         left -= sum(most * sizes[s] for s in full)
         open_ -= full
     return targets
-    return targets
 
 
 def mix_sources(
