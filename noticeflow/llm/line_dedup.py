@@ -75,11 +75,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, m
     )
     lines = docs.where("doc_id is not null").select("doc_id", F.explode(F.filter(hashed, lambda x: x.isNotNull())).alias("line"))
     lines = written(spark, lines.select("doc_id", line["pos"].alias("pos"), line["h1"].alias("h1"), line["h2"].alias("h2")), "lines")
-    shared = (
-        lines.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
+    # Written first, so that the join deals both sides anew and can split a line that very many documents hold.
+    shared = written(
+        spark, lines.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
-    )
+        .where(F.col("n_docs") >= min_docs), "shared-lines")
     drops = (
         lines.join(shared, ["h1", "h2"]).where("doc_id <> keeper")
         .groupBy("doc_id").agg(F.collect_set("pos").alias("_drops"))
