@@ -111,7 +111,7 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     """
     added = ("licences", "licence_sentences", "unmatched_sentences")
     none = F.array().cast("array<string>")
-    hint = F.col("text").rlike("(?i)licen[sc]e|permission|redistribution|the software is provided|neither the name of")
+    hint = F.col("text").rlike("(?i)license|permission|redistribut|software|liable|neither")  # a word of every known sentence
     names = F.filter(F.transform(_sentences(F.col("text")), _sentence_name), lambda x: x.isNotNull())
     licence = {"".join(f"{name};" for name in rule): licence for licence, rule in RULES}
     rules = "(?<![^;])(" + "|".join("".join(f"{re.escape(name)};" for name in rule) for _, rule in RULES) + ")"
