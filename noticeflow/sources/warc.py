@@ -31,6 +31,7 @@ import gzip
 import http
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -78,9 +79,11 @@ class WarcFormatError(ValueError):
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = path[len("file:"):]
-    return pafs.FileSystem.from_uri(path if "://" in path else f"file://{os.path.abspath(path)}")
+    """The store that holds ``path``, and its name there.  Plain paths and ``file:`` URIs are local."""
+    local = re.fullmatch(r"(?:file:(?://)?)?(/.*|[^:]*)", path, re.DOTALL)
+    if local:
+        return pafs.LocalFileSystem(), os.path.abspath(local[1])
+    return pafs.FileSystem.from_uri(path)
 
 
 def _qualify(path: str, where: str) -> str:
