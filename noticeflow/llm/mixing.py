@@ -110,7 +110,7 @@ def mix_sources(
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
-    block_docs: int = 20_000,
+    block_docs: int = 2_000,
     seed: int = 0,
 ) -> DataFrame:
     """How often a training mix takes each document: ``doc_id, source, size, source_size, target, copies``.
