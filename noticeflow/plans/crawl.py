@@ -1,29 +1,28 @@
 """Resumable crawl of notice URLs into web archives.
 
 A run takes a URL column, a resume ledger and a transport.  Its frontier is
-the distinct fetchable URLs not yet in the ledger, assigned to chunks by a
-hash of the URL.  Each chunk is committed in four steps, in this order:
+the distinct fetchable URLs not yet in the ledger.  It is written once, at the run's
+first start, in chunks by a hash of the URL.  Each chunk then goes through four steps,
+and a marker after the first and the last says that they are done:
 
 1. fetch its URLs and write the outcomes, bodies included, as Parquet -- the
-   only action that touches the web, so no recomputation refetches;
-2. write the archived responses as gzip WARC shards (published when that
-   write job commits);
+   only action that touches the web;
+2. write the archived responses as gzip WARC shards, whose names and contents follow
+   from the run, the chunk and the URLs alone;
 3. append the archived URLs to the ledger;
 4. write the chunk's commit marker.
 
-Failed URLs are neither archived nor ledgered, so a later run retries them.
-A run that stops (or is stopped) between chunks is resumed by calling it
-again with the same ``run_dir``: committed chunks are skipped and the
-frontier is recomputed from the updated ledger, so no URL is archived twice
-and none is lost.  If a run dies between steps 2 and 3, that chunk's URLs
-are fetched again on resume; readers can pick one capture per URL with
-:func:`noticeflow.plans.frontier.latest_capture_per_url`.
+A run that stops anywhere is resumed by calling it again with the same
+``run_dir``.  Outcomes that were written whole are used as they are, shards that were published
+are kept, and ledger lines may repeat, which changes nothing as the ledger is read as a set.
+So no URL is archived twice and none is lost.  URLs that are new by the time
+of the resumption wait for the next run, and so do failed ones, which are neither archived nor
+in the ledger.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 import pyarrow.fs as pafs
@@ -39,6 +38,10 @@ from noticeflow.sources.ledger import Ledger, clean_ledger
 from noticeflow.sources.tables import LEDGER, REQUESTS, RESPONSES, read_table
 from noticeflow.sources.warc import filesystem, read_warc, write_warc
 
+CRAWL_REPORT = (
+    "urls_read", "invalid", "completed", "queued", "distinct_queued", "archived", "failed",
+    "initially_completed", "newly_completed", "total_completed",
+)
 RESULT_COLUMNS = ("url", "outcome", "attempts", "status", "wait_seconds")
 
 
@@ -139,50 +142,51 @@ def resumable_crawl(
 ) -> CrawlRun:
     """Fetch the pending URLs of ``urls`` chunk by chunk (see the module doc).
 
-    ``chunks`` fixes the number of chunks; otherwise it is chosen at the first
-    start so that a chunk holds about ``chunk_urls`` URLs.  Each chunk is
+    ``chunks`` fixes the number of chunks; otherwise a chunk holds about
+    ``chunk_urls`` URLs, or four tasks' worth per core if that is more.  Each chunk is
     fetched by about one task per ``urls_per_task`` URLs.  With
     ``stop_after_chunks`` the run returns after committing that many chunks
     in this call, as if interrupted.  ``dedupe=False`` fetches a URL once per
     occurrence in ``urls``.
     """
     ship_package(spark)
-    completed = ledger.completed(spark)
-    source = urls.select(F.col(url_col).alias("url"))
-    candidates = fetchable_urls(source, "url")
-    if dedupe:
-        candidates = candidates.distinct()
-    pending = candidates.join(completed, "url", "left_anti")
-
-    meta = f"{run_dir}/_chunks"
-    if not _exists(meta):
+    plan = f"{run_dir}/_plan"
+    if not _exists(plan):
+        completed = ledger.completed(spark)
+        source = urls.select(F.col(url_col).alias("url"))
         frontier_stats(source, completed, "url").write.mode("overwrite").parquet(f"{run_dir}/start_stats")
-    frontier_dir = f"{run_dir}/frontier/{uuid.uuid4().hex}"
-    pending.write.parquet(frontier_dir)
-    frontier = spark.read.parquet(frontier_dir)
-    size = frontier.count()
-    if _exists(meta):
-        n = int(_read_text(meta))
-    else:
-        n = chunks if chunks else max(1, math.ceil(size / max(1, chunk_urls)))
-        _write_text(meta, str(n))
-    tasks = max(1, math.ceil(size / n / max(1, urls_per_task)))
+        candidates = fetchable_urls(source, "url")
+        if dedupe:
+            candidates = candidates.distinct()
+        pending = candidates.join(completed, "url", "left_anti")
+        size = pending.count()
+        per_chunk = max(chunk_urls, 4 * urls_per_task * spark.sparkContext.defaultParallelism, 1)
+        n = chunks or max(1, math.ceil(size / per_chunk))
+        tasks = max(1, math.ceil(size / n / max(1, urls_per_task)))
+        chunked = pending.withColumn("chunk", F.pmod(F.xxhash64("url"), F.lit(n)).cast("int"))
+        chunked.repartition(min(n, 1000), "chunk").write.mode("overwrite").partitionBy("chunk").parquet(f"{run_dir}/frontier")
+        _write_text(plan, f"{n} {tasks}")
+    n, tasks = map(int, _read_text(plan).split())
 
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1][-12:]
-    chunk_of = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
     committed_now = 0
     for i in range(n):
-        marker = f"{run_dir}/_committed/chunk={i}"
-        if _exists(marker):
+        committed, fetched = (f"{run_dir}/{step}/chunk={i}" for step in ("_committed", "_fetched"))
+        if _exists(committed):
             continue
         if stop_after_chunks is not None and committed_now >= stop_after_chunks:
             return CrawlRun(spark, run_dir, archive_dir, ledger, n, committed_now, False)
         out = f"{run_dir}/results/chunk={i}"
-        fetch(frontier.where(chunk_of == i), transport, policy, tasks).write.mode("overwrite").parquet(out)
+        if not _exists(fetched):
+            part = f"{run_dir}/frontier/chunk={i}"
+            frontier = spark.read.schema("url string").parquet(part) if _exists(part) else spark.createDataFrame([], "url string")
+            fetch(frontier, transport, policy, tasks).write.mode("overwrite").parquet(out)
+            _write_text(fetched, "")
         done = spark.read.schema(FETCH_SCHEMA).parquet(out)
-        write_warc(archive_rows(done), archive_dir, prefix=f"crawl-{run_id}-c{i:05d}")
+        # The hash of its URL alone decides on a response's shard.
+        write_warc(archive_rows(done).repartition(tasks, "target_uri"), archive_dir, shard_name=f"crawl-{run_id}-c{i:05d}")
         ledger.append(done.where(F.col("outcome") == "archived").select("url"))
-        _write_text(marker, "")
+        _write_text(committed, "")
         committed_now += 1
     return CrawlRun(spark, run_dir, archive_dir, ledger, n, committed_now, True)
 
@@ -305,6 +309,17 @@ def run_resumable_crawl(spark: SparkSession, base: str) -> DataFrame:
     return run.results().select(*RESULT_COLUMNS)
 
 
+def run_crawl_report(spark: SparkSession, base: str) -> DataFrame:
+    """One row on a crawl: URLs read, skipped, queued, archived and failed, and how far the ledger has come."""
+    _, seed, ledger, run = _crawl_once(spark, base, "crawl")
+    start = run.start_stats().first().asDict()
+    ends = run.results().agg(
+        F.count_if(F.col("outcome") == "archived").alias("archived"), F.count_if(F.col("outcome") == "failed").alias("failed")).first().asDict()
+    grown = ledger_progress(clean_ledger(seed), ledger.completed(spark)).first()
+    row = start | ends | {"initially_completed": grown.before, "newly_completed": grown.added, "total_completed": grown.after}
+    return spark.createDataFrame([tuple(row[c] for c in CRAWL_REPORT)], ", ".join(f"{c} long" for c in CRAWL_REPORT))
+
+
 def run_fetch_stats(spark: SparkSession, base: str) -> DataFrame:
     _, _, _, run = _crawl_once(spark, base, "crawl")
     return fetch_stats(run.results())

@@ -357,6 +357,7 @@ class WarcWriter(DataSourceWriter):
         self.file_column = options.get("fileColumn")
         self.prefix = options.get("prefix", "part")
         self.job = uuid.uuid4().hex[:12]
+        self.name = options.get("shardName")
         self.staging = f"{self.folder}/_staging-{self.job}"
 
     def write(self, iterator):
@@ -376,7 +377,7 @@ class WarcWriter(DataSourceWriter):
                     gz = final.endswith(".gz") if self.compress is None else self.compress
                 else:
                     gz = self.compress is not False
-                    final = f"{self.prefix}-{self.job}-{part:05d}.warc" + (".gz" if gz else "")
+                    final = f"{self.name or f'{self.prefix}-{self.job}'}-{part:05d}.warc" + (".gz" if gz else "")
                 if final not in streams:
                     tmp = f"{self.staging}/{part:05d}-{attempt}-{len(streams):04d}-{os.path.basename(final)}"
                     _, tmp_where = filesystem(tmp)
@@ -400,6 +401,8 @@ class WarcWriter(DataSourceWriter):
             for tmp, final in msg.moves:
                 _, final_where = filesystem(final)
                 if fs.get_file_info(final_where).type != pafs.FileType.NotFound:
+                    if self.name:  # an earlier attempt published this shard, whole
+                        continue
                     raise FileExistsError(final)
                 fs.move(filesystem(tmp)[1], final_where)
         self._drop_staging(fs)
@@ -459,9 +462,13 @@ def read_warc(
 
 
 def write_warc(df: DataFrame, folder: str, compress: bool | None = None, file_column: str | None = None,
-               prefix: str = "part") -> None:
+               prefix: str = "part", shard_name: str | None = None) -> None:
     """Append ``df``'s rows to ``folder`` as archive shards (see module doc).
 
+    With ``shard_name``, shards are named by it and their partition alone, and
+    those that exist are left as they are.  A write that was cut short can then be repeated
+    without a second copy of anything, as long as each partition holds the same rows again.
+
     ``compress`` defaults to gzip for shards, and to the file name's suffix
     with ``file_column``.
     """
@@ -471,4 +478,6 @@ def write_warc(df: DataFrame, folder: str, compress: bool | None = None, file_co
         writer = writer.option("compress", str(compress).lower())
     if file_column:
         writer = writer.option("fileColumn", file_column)
+    if shard_name:
+        writer = writer.option("shardName", shard_name)
     writer.save(folder)

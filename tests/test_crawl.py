@@ -98,6 +98,46 @@ def test_resume_equals_unbroken_run(spark, sf001, tmp_path, stop_after):
     assert archived.count() == whole.results().where("outcome = 'archived'").count()
 
 
+@pytest.mark.parametrize("step", ["fetched", "archived", "half published", "in ledger"])
+def test_a_stop_at_any_step_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, step):
+    hosts = [f"http://h/{k}" for k in range(40)]
+    web = spark.createDataFrame([(u, 0, None, 200, "OK", "HTTP/1.1", [], u.encode()) for u in hosts], RESP)
+    urls = spark.createDataFrame([(u,) for u in hosts[:30]], "url string")
+    ledger, archive = Ledger(str(tmp_path / "ledger")), tmp_path / "archive"
+
+    def go(given):
+        return c.resumable_crawl(spark, given, ledger, ReplayTransport(web), str(tmp_path / "run"), str(archive), chunks=2, urls_per_task=5)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        if step == "fetched":
+            patch.setattr(c, "write_warc", stop)
+        elif step in ("archived", "half published"):
+            patch.setattr(Ledger, "append", stop)
+        else:
+            write = c._write_text
+            patch.setattr(c, "_write_text", lambda path, text: stop() if "_committed" in path else write(path, text))
+        with pytest.raises(KeyboardInterrupt):
+            go(urls)
+    if step == "half published":
+        sorted(archive.glob("*.warc.gz"))[0].unlink()
+    # URLs that came up since then wait for the next run.
+    run = go(spark.createDataFrame([(u,) for u in hosts], "url string"))
+    assert run.finished and sorted(r.url for r in run.results().collect()) == sorted(hosts[:30])
+    assert sorted(r.target_uri for r in read_warc(spark, str(archive)).collect()) == sorted(hosts[:30])
+    assert sorted(r.url for r in ledger.completed(spark).collect()) == sorted(hosts[:30])
+
+
+def test_report_adds_up(spark, sf001):
+    r = c.run_crawl_report(spark, sf001).first()
+    outcomes = {x.outcome: x["count"] for x in c.run_resumable_crawl(spark, sf001).groupBy("outcome").count().collect()}
+    assert (r.archived, r.failed) == (outcomes["archived"], outcomes["failed"])
+    assert r.urls_read == r.invalid + r.completed + r.queued and r.distinct_queued == r.archived + r.failed
+    assert r.total_completed == r.initially_completed + r.newly_completed and r.newly_completed == r.archived > 0
+
+
 def test_until_settled(spark, tmp_path):
     web = _web(spark).union(spark.createDataFrame(
         [("http://a/later", 9, "timeout", 200, "OK", "HTTP/1.1", [], b"x")], RESP))
