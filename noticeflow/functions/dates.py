@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Shape of a strict request date; the calendar check is done by
 # ``try_make_timestamp_ntz`` (which rejects 30 February and the like).
-STRICT_DATE_SHAPE = r"^\d{4}-(0[1-9]|1[0-2])-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ$"
+STRICT_DATE_SHAPE = r"^\d{4}-(0[1-9]|1[0-2])-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 # The same format for Spark's datetime parser, used when writing values back.
 STRICT_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"

@@ -29,6 +29,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct(c: Column | str, lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> Column:
     """Estimated distinct non-null values of ``c``, as a bigint."""
     c = F.col(c) if isinstance(c, str) else c
+    c = F.concat(F.lit("="), c.cast("string"))  # sketches skip empty strings
     return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_nominal_entries))).cast("bigint")
 
 

@@ -34,6 +34,7 @@ from noticeflow.operators.aggregates import (
 )
 from noticeflow.operators.joins import align_key, join_domains_requests
 from noticeflow.operators.reshape import fold_tail, zero_fill
+from noticeflow.shipping import ship_package
 from noticeflow.sources.tables import DOMAINS, REQUESTS, UNACTIONED, read_table
 
 OTHER_AGGREGATED = "Other Aggregated"
@@ -413,6 +414,7 @@ def run_unactioned_urls_by_category(spark: SparkSession, base: str) -> DataFrame
 
 def run_custom_classifier_share(spark: SparkSession, base: str) -> DataFrame:
     """Platform share with hosts labelled by their last name part (a Python classifier)."""
+    ship_package(spark)  # the classifier's code runs on the executors
     requests, domains = _pair_inputs(spark, base, "request_date")
     return platform_share(requests, domains, PythonDomainClassifier(suffix_label))
 

@@ -190,7 +190,7 @@ def start_platform_share(
     """
     ship_package(requests.sparkSession)
     table = VersionedTable(out, CELL_COUNTS)
-    month_text = F.date_format(request_month("request_date"), "yyyy-MM-dd HH:mm:ss")
+    month_text = F.concat(request_month("request_date").cast("date").cast("string"), F.lit(" 00:00:00"))
     r = requests.select(
         F.col("request_id").cast("long").alias("request_id"),
         F.lit("r").alias("side"),
@@ -367,30 +367,28 @@ def start_monthly_volume_watermarked(
 ) -> StreamingQuery:
     """Monthly counts that close after a lateness allowance; later rows drop.
 
-    Event time is the strict request timestamp taken as a UTC instant.  Rows
-    are counted in one-day windows under a watermark of ``allowed_lateness``
-    behind the latest event seen; a day's count is emitted once the watermark
-    passes it, and rows arriving for an already closed day are dropped.  The
-    sink adds closed days into their month's total.  Rows without a valid
-    date have no event time and are not counted.
+    Event time is the first instant after a request's month, in UTC.  A
+    month's count is emitted once the watermark, ``allowed_lateness`` behind the
+    latest event time seen, passes it: a month thus stays open until requests of a later month
+    arrive that end more than the allowance after it.  Rows arriving for a
+    closed month are dropped.  Rows without a valid date have no event time and are
+    not counted.
     """
-    ts = parse_strict_ts("request_date")
-    event = F.make_timestamp_ltz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), F.lit("UTC")
-    )
-    days = (
-        requests.select(event.alias("event_time"))
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 day"))
+    following = F.add_months(request_month("request_date").cast("date"), 1)
+    month_end = F.make_timestamp_ltz(F.year(following), F.month(following), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    months = (
+        requests.select(month_end.alias("month_end"))
+        .where(F.col("month_end").isNotNull())
+        .withWatermark("month_end", allowed_lateness)
+        .groupBy("month_end")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
     table = VersionedTable(out, MONTH_COUNTS)
 
     def write(df: DataFrame, bid: int) -> None:
-        epoch_day = F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")
-        month = F.trunc(F.date_from_unix_date(epoch_day), "month").cast("timestamp_ntz")
+        last_day = F.date_from_unix_date((F.floor(F.unix_seconds(F.col("month_end")) / 86400) - 1).cast("int"))
+        month = F.trunc(last_day, "month").cast("timestamp_ntz")
         counts = df.groupBy(month.alias("month")).agg(F.sum("request_count").alias("request_count"))
         table.merge_counts(counts, bid, ["month"], ["request_count"])
 
-    return _start(days, write, checkpoint, "append", available_now, name)
+    return _start(months, write, checkpoint, "append", available_now, name)
