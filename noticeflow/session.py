@@ -28,11 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """A folder shared by all tasks, taken from the session.
 
-    If the session names none, a fresh local folder is created and set as the
-    checkpoint directory, which only makes sense for local runs.
+    If a local session names none, a fresh local folder is created and set as the
+    checkpoint directory.  On a cluster that is an error, as no task would see another's files.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
         root = checkpoint_root(spark) or root
