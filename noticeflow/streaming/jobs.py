@@ -336,6 +336,15 @@ def start_archive_decode(
     return _start(paths, write, checkpoint, "append", available_now, name)
 
 
+def start_record_decode(
+    records: DataFrame, checkpoint: str, out: str, available_now: bool = False, name: str | None = None
+) -> StreamingQuery:
+    """Decode the response records of a stream of archive records, each once."""
+    ship_package(records.sparkSession)
+    table = BatchAppendTable(out, _decoded_schema())
+    return _start(records, lambda df, bid: table.write(decode_archive_responses(df), bid), checkpoint, "append", available_now, name)
+
+
 def _decoded_schema() -> StructType:
     return StructType(
         [
