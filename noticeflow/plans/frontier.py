@@ -378,3 +378,47 @@ WITH cats AS (SELECT DISTINCT request_id, {DOMAIN_CATEGORY_SQL} AS category FROM
 SELECT category, status, request_count,
        request_count / sum(request_count) OVER (PARTITION BY category) AS share
 FROM cells ORDER BY category, status NULLS FIRST"""
+
+
+# ------------------------------------------------------------ redirects
+
+MAX_REDIRECTS = 10
+
+
+def notice_redirects(urls: DataFrame, redirects: DataFrame, url_col: str = "notice_url", limit: int = MAX_REDIRECTS) -> DataFrame:
+    """Where each distinct fetchable URL ends up, following at most ``limit`` redirects.
+
+    A chain that would go on, such as a circle, is ``too_many_redirects`` and has no final URL.
+    """
+    moved = redirects.where(F.col("status").isin(301, 302, 303, 307, 308) & (F.col("location") != ""))
+    moved = moved.select(F.col("url").alias("_from"), F.col("location").alias("_to"))
+    found = fetchable_urls(urls, url_col).distinct().select("url", F.col("url").alias("final_url"), F.lit(0).alias("redirects"))
+    for _ in range(limit):
+        found = found.join(moved, F.col("final_url") == F.col("_from"), "left").select(
+            "url", F.coalesce("_to", "final_url").alias("final_url"), (F.col("redirects") + F.col("_to").isNotNull().cast("int")).alias("redirects"))
+    more = F.col("_to").isNotNull()
+    return found.join(moved, F.col("final_url") == F.col("_from"), "left").select(
+        "url", F.when(more, "too_many_redirects").otherwise("reached").alias("outcome"), "redirects", F.when(~more, F.col("final_url")).alias("final_url"))
+
+
+def redirect_targets(found: DataFrame) -> DataFrame:
+    """How many notice URLs end at each final URL."""
+    return found.where(F.col("final_url").isNotNull()).groupBy("final_url").agg(F.count("*").alias("notice_urls"))
+
+
+def run_notice_redirects(spark: SparkSession, base: str) -> DataFrame:
+    return notice_redirects(read_table(spark, base, "takedown_requests", ["notice_url"]), read_table(spark, base, "fetch_redirects"))
+
+
+NOTICE_REDIRECTS_SQL = """
+WITH RECURSIVE moved AS (
+  SELECT url, location FROM fetch_redirects WHERE status IN (301, 302, 303, 307, 308) AND location <> ''
+), chain AS (
+  SELECT DISTINCT notice_url AS url, notice_url AS place, 0 AS n FROM takedown_requests
+  WHERE notice_url LIKE 'http://%' OR notice_url LIKE 'https://%'
+  UNION ALL
+  SELECT c.url, m.location, c.n + 1 FROM chain c JOIN moved m ON m.url = c.place WHERE c.n < 11
+), longest AS (SELECT url, max(n) AS n, arg_max(place, n) AS place FROM chain GROUP BY url)
+SELECT url, CASE WHEN n > 10 THEN 'too_many_redirects' ELSE 'reached' END AS outcome,
+       CAST(least(n, 10) AS INTEGER) AS redirects, CASE WHEN n <= 10 THEN place END AS final_url
+FROM longest"""
