@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from noticeflow.llm.decontamination import remove_test_passages
 from noticeflow.llm.line_dedup import drop_shared_lines
-from noticeflow.llm.mixing import mix_sources
+from noticeflow.llm.mixing import draw_mix
 from noticeflow.llm.near_dups import near_duplicates
 from noticeflow.llm.quality import learn_quality, score_quality
 from noticeflow.llm.storage import written
@@ -45,8 +45,8 @@ def passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often the training mix takes each document that is left: ``copies``, which may be 0."""
-    return mix_sources(spark, docs)
+    """Keep the documents that the training mix takes, each with how often it does: ``copies``."""
+    return draw_mix(spark, docs)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+    """All stages over the table ``documents``: the cleaned documents of the mix, each with its number of copies."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))

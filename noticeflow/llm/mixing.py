@@ -65,9 +65,9 @@ def land(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np
     return np.array(values)
 
 
-def _decide(seed: int, last: bool) -> Callable[[pa.Table], pa.Table]:
+def _decide(seed: int, last: bool, keep: tuple[str, ...]) -> Callable[[pa.Table], pa.Table]:
     def decide(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("size", "ascending")])
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "size", *keep)])
         key = [seed, rows["source_no"][0].as_py(), rows["block"][0].as_py()]
         rng = np.random.default_rng(key)
         sizes = rows["size"].to_numpy()
@@ -112,6 +112,7 @@ def mix_sources(
     most: float = 2.0,
     block_docs: int = 2_000,
     seed: int = 0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often a training mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
@@ -126,13 +127,14 @@ def mix_sources(
 
     Reruns give the same mix, however rows are partitioned.  Null texts have
     size 0 and a null source is a source of its own.  Rows with equal ids are
-    documents of their own.
+    documents of their own.  The result also has the columns ``keep`` of ``docs``, by
+    which rows with equal ids and sizes are put in order.
     """
     ship_package(spark)
     sized = written(
         spark,
         docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                    F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")),
+                    F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), *keep),
         "sizes",
     )
     # One row per source, of which a corpus has few beside its documents.
@@ -144,25 +146,38 @@ def mix_sources(
         "source_no int, source string, source_size long, target double, rate double, n_docs long",
     )
     planned = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-    columns = "doc_id, source_no, size, chance, block"
-    open_ = planned.selectExpr("doc_id", "source_no", "size", "rate - floor(rate) as chance", "n_docs")
+    columns = ["doc_id", "source_no", "size", "chance", "block", *keep]
+    open_ = planned.selectExpr("doc_id", "source_no", "size", "rate - floor(rate) as chance", "n_docs", *keep)
     blocks = max([-(-n // block_docs) for _, n in totals.values()], default=1)
     settled = None
     while True:
         # Ids alone place a document, so that reruns agree.
         n_blocks = F.ceil(F.col("n_docs") / block_docs) if settled is None else F.lit(blocks)
-        dealt = open_.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(blocks)), n_blocks).cast("long")).selectExpr(*columns.split(", "))
+        dealt = open_.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(blocks)), n_blocks).cast("long")).select(columns)
         schema = dealt.schema
-        moved = written(spark, dealt.groupBy("source_no", "block").applyInArrow(_decide(seed, blocks == 1), schema), "mix")
+        moved = written(spark, dealt.groupBy("source_no", "block").applyInArrow(_decide(seed, blocks == 1, keep), schema), "mix")
         done = moved.where("chance in (0, 1)")
         settled = done if settled is None else settled.unionByName(done)
         if blocks == 1:
             break
         open_ = moved.where("chance not in (0, 1)")
         blocks = -(-2 * blocks // block_docs)
-    extra = settled.select("doc_id", "source_no", "size", F.col("chance").cast("long").alias("extra"))
+    extra = settled.select("doc_id", "source_no", "size", F.col("chance").cast("long").alias("extra"), *keep)
     return extra.join(plan, "source_no").select(
-        "doc_id", "source", "size", "source_size", "target", (F.floor("rate") + F.col("extra")).alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", (F.floor("rate") + F.col("extra")).alias("copies"), *keep)
+
+
+def draw_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents that a training mix takes, with all their columns and ``size, source_size, target, copies``.
+
+    See :func:`mix_sources`.  ``copies`` is at least 1: documents that the mix doesn't take are left out.  Columns
+    of ``docs`` that already have the added names, ``_text`` or ``_row`` are replaced.
+    """
+    added = ["size", "source_size", "target", "copies"]
+    # Ids may repeat or be null, so each row gets a number, which only stays the same once written.
+    rows = written(spark, docs.drop(*added, "_text").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    mix = mix_sources(spark, rows.withColumn("_text", F.xxhash64("text")), keep=("_text", "_row"))
+    return rows.join(mix.where("copies > 0").select("_row", *added), "_row").drop("_row")
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

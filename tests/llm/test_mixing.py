@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from noticeflow.llm.mixing import flight, land, mix_sources, source_targets
+from noticeflow.llm.mixing import draw_mix, flight, land, mix_sources, source_targets
 
 
 def test_flight_keeps_both_totals_and_expected_chances():
@@ -43,3 +43,15 @@ def test_mix_meets_targets(spark):
     again = mix_sources(spark, frame.repartition(7), block_docs=100)
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
     assert mix_sources(spark, frame.limit(0)).count() == 0
+
+
+def test_drawn_documents_keep_their_own_text(spark):
+    docs = [(k // 2 if k % 5 else None, f"text {k} " + "w " * (k % 4), "abc"[k % 3], k) for k in range(600)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, size long")
+    rows = draw_mix(spark, frame).collect()
+    texts = {text: (doc_id, source, len(text.split())) for doc_id, text, source, _ in docs}
+    assert len({r.text for r in rows}) == len(rows) < len(docs)
+    assert all((r.doc_id, r.source, r.size) == texts[r.text] and r.copies in (1, 2) for r in rows)
+    assert sum(r.size * r.copies for r in rows) == pytest.approx(1.5 * sum(n for _, _, n in texts.values()), abs=15)
+    again = draw_mix(spark, frame.repartition(7)).collect()
+    assert sorted((r.text, r.copies) for r in again) == sorted((r.text, r.copies) for r in rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from noticeflow.llm.mixing import mix_sources
 
 
 def made_up(rng: random.Random, n: int) -> str:
@@ -38,5 +39,8 @@ def test_stages_take_out_what_they_should(spark, tmp_path):
     assert set(left["near-duplicates"]) - set(left["test passages"]) == {601}
     assert passage not in left["test passages"][600]
     assert all(left["test passages"][k] == text for k, text in clean.items())
-    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in mix} == set(left["test passages"]) and {r.copies for r in mix} <= {0, 1, 2}
+    copies = {r.doc_id: r.copies for r in mix_sources(spark, frame).collect()}
+    assert set(copies) == set(left["test passages"]) and set(copies.values()) == {0, 1, 2}
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    assert mix.columns[:5] == frame.columns
+    assert sorted((r.doc_id, r.text, r.copies) for r in mix.collect()) == sorted((k, left["test passages"][k], n) for k, n in copies.items() if n)
