@@ -38,6 +38,7 @@ SENTENCES = {
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc-by-nc-4-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "all-rights-reserved": "All rights reserved",
 }
 # Sequences of sentences that make up a licence.  Where several begin at the same sentence, the first one listed holds.
 RULES = [
@@ -63,6 +64,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-work"]),
+    ("all-rights-reserved", ["all-rights-reserved"]),
 ]
 
 
@@ -102,6 +104,7 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     punctuation, line breaks and comment signs.  The sequence of names is then
     read from left to right against :data:`RULES`: each match is a licence, listed as
     often as it is stated.  Other text between the sentences of a licence doesn't matter.
+    ``all-rights-reserved`` can stand beside a licence, as copyright lines of licensed files often say so too.
 
     ``licence_sentences`` are all names in order, ``unmatched_sentences`` those that belong to no
     complete licence.  All three are empty where there is nothing to find, null texts included.
@@ -111,7 +114,7 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     """
     added = ("licences", "licence_sentences", "unmatched_sentences")
     none = F.array().cast("array<string>")
-    hint = F.col("text").rlike("(?i)license|permission|redistribut|software|liable|neither")  # a word of every known sentence
+    hint = F.col("text").rlike("(?i)license|permission|redistribut|software|liable|neither|reserved")  # a word of every known sentence
     names = F.filter(F.transform(_sentences(F.col("text")), _sentence_name), lambda x: x.isNotNull())
     licence = {"".join(f"{name};" for name in rule): licence for licence, rule in RULES}
     rules = "(?<![^;])(" + "|".join("".join(f"{re.escape(name)};" for name in rule) for _, rule in RULES) + ")"

@@ -35,3 +35,8 @@ def test_sentences_without_a_licence_are_listed(spark):
     row = recognise_licences(frame).first()
     assert (row.licences, row.licence_sentences, row.unmatched_sentences) == ([], ["mit-warranty"], ["mit-warranty"])
     assert recognise_licences(frame.limit(0)).count() == 0
+
+
+def test_reserved_rights_are_a_statement(spark):
+    texts = ["A page.\nAll rights reserved.", f"Copyright A. All Rights Reserved.\n{SENTENCES['mit-notice']}.", "All rights were reserved."]
+    assert found(spark, texts) == [["all-rights-reserved"], ["all-rights-reserved", "MIT"], []]
