@@ -19,9 +19,9 @@ SIGNATURES = "doc_id long, n_shingles long, set_id binary, prefixes array<long>"
 
 
 def prefix_length(trees: int, longest: int, similarity: float, recall: float) -> int:
-    """Shorten the shared prefix from ``longest`` values until enough pairs meet.
+    """The most signature values, up to ``longest``, that texts can be asked to share while enough pairs meet.
 
-    Two sorted signatures agree in one value with probability ``similarity``, and in
+    Two signatures agree in one value with probability ``similarity``, and in
     a prefix of n values in at least one tree with 1 - (1 - similarity**n)**trees.
     """
     for n in range(longest, 0, -1):
@@ -31,7 +31,7 @@ def prefix_length(trees: int, longest: int, similarity: float, recall: float) ->
 
 
 def _signatures(size: int, trees: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A document's set of shingles as a 128-bit id, and the prefix of its MinHash signature in every tree."""
+    """A document's set of shingles as a 128-bit id, and a hash of its MinHash signature's values in every tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mixed(np.arange(1, trees * length + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -143,9 +143,9 @@ def near_duplicates(
     group, and rows without an id are left out.
 
     1. Documents with the same set of shingles are one text from here on.
-    2. Every text gets a MinHash signature in each of ``trees`` sorted tries.  Texts that share a
-       prefix of it in any trie are candidates; the prefix is shortened until pairs at the
-       threshold meet with probability ``recall``.
+    2. Every text gets a MinHash signature of ``trees`` bands.  Texts that agree in a whole
+       band are candidates.  All bands have the same number of values, the most with which pairs at the
+       threshold meet with probability ``recall`` or more.
     3. Candidates that hang together form a pool, which is dealt to tiles of about ``tile_docs``.
        Each pair of tiles is compared on its own: pairs that share a prefix are verified on
        their whole sets of shingles.  Only a count and one link per text leave a task.
