@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +21,10 @@ from noticeflow.shipping import ship_package
 from noticeflow.sources.tables import read_table
 from noticeflow.sources.warc import filesystem
 
-FILE_TOKENS = 1 << 22
-KNOWN_WORDS = 500_000  # whose ids a task remembers
+FILE_TOKENS = 1 << 21
+CHUNK_BYTES = 4 << 20  # of text, encoded together
+KNOWN_WORDS = 600_000  # whose ids a task remembers
+ENCODED_AT_ONCE = 10_000  # texts or words, as each takes about a kilobyte until its ids are read
 # A space inside a run of white space, or after one at the end of a text, isn't where a token starts.
 _UNSAFE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 
@@ -46,18 +49,33 @@ class Encoder:
         split = told.get("pre_tokenizer") or {}
         # Only then does a token start at every single space, so that words can be encoded one by one.
         self.by_word = told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-        self.known: dict[str, list[int]] = {}
+        self._forget()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _forget(self) -> None:
+        """Words encoded so far; word k has ``sizes[k]`` ids from ``starts[k]`` on."""
+        self.known: dict[str, int] = {}
+        self.sizes, self.starts, self.flat = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint32)
 
-    def _words(self, words: list[str]) -> list[list[int]]:
+    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
+        for k in range(0, len(texts), ENCODED_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(texts[k : k + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield found.ids
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each of ``words``, all different, is among the known ones; new ones are added."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
+            self._forget()
             new = words
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        return [self.known[w] for w in words]
+        ids, sizes = array("I"), array("q")
+        for found in self._encode([" " + w for w in new]):
+            ids.extend(found)
+            sizes.append(len(found))
+        sizes = np.array(sizes, dtype=np.int64)
+        self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
+        self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, np.array(ids, dtype=np.uint32))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, closed by the end id."""
@@ -68,17 +86,18 @@ class Encoder:
             found[k] = np.array([*ids, self.end], dtype=np.uint32)
         if whole.all():
             return found
+        closing = np.array([self.end], dtype=np.uint32)
         parts = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         first, words = parts.offsets.to_numpy(), parts.flatten().dictionary_encode()
         first = first - first[0]
-        own, opening = self._words(words.dictionary.to_pylist()), self._encode(parts.flatten().take(pa.array(first[:-1])).to_pylist())
-        sizes = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
-        flat, starts = np.array([x for ids in own for x in ids], dtype=np.uint32), np.cumsum(sizes) - sizes
-        at = words.indices.to_numpy()
-        for k, a, b, ids in zip(np.flatnonzero(~whole), first[:-1] + 1, first[1:], opening):
-            n = sizes[at[a:b]]
-            inner = np.arange(int(n.sum())) + np.repeat(starts[at[a:b]] - (np.cumsum(n) - n), n)
-            found[k] = np.concatenate([np.array(ids, dtype=np.uint32), flat[inner], np.array([self.end], dtype=np.uint32)])
+        opening = self._encode(parts.flatten().take(pa.array(first[:-1])).to_pylist())
+        at = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        n = self.sizes[at]
+        ends = np.append(0, np.cumsum(n))
+        flat = self.flat[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], n)]
+        # The first part of a text has no space before it.
+        for k, ids, a, b in zip(np.flatnonzero(~whole), opening, ends[first[:-1] + 1].tolist(), ends[first[1:]].tolist()):
+            found[k] = np.concatenate([np.array(ids, dtype=np.uint32), flat[a:b], closing])
         return found
 
 
@@ -137,6 +156,7 @@ def _write(tokenizer: str, end: int, folder: str, file_tokens: int) -> Callable[
 
         from pyspark import TaskContext
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         encoder, number, ids, documents, size = Encoder(tokenizer, end), 0, [], [], 0
         files, where = filesystem(folder)
         files.create_dir(where)
@@ -151,7 +171,7 @@ def _write(tokenizer: str, end: int, folder: str, file_tokens: int) -> Callable[
                 "path": [f"{folder}/{name}"], "n_docs": pa.array([len(ids)], pa.int64()), "n_tokens": pa.array([size], pa.int64())})
 
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], CHUNK_BYTES):
                 rows = batch.slice(chunk.first, chunk.last - chunk.first)
                 for doc_id, found in zip(rows["doc_id"].to_pylist(), encoder.texts(rows["text"])):
                     ids.append(doc_id)
