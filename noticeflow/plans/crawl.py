@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, fetch
+from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, attempt_log, fetch
 from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, fetchable_urls, frontier_stats
 from noticeflow.session import fresh_dir
 from noticeflow.shipping import ship_package
@@ -51,11 +51,14 @@ def _exists(path: str) -> bool:
 
 
 def _write_text(path: str, text: str) -> None:
+    """Write a small file that is either there as a whole or not at all."""
     fs, where = filesystem(path)
-    parent = where.rsplit("/", 1)[0]
+    parent, name = where.rsplit("/", 1)
     fs.create_dir(parent, recursive=True)
-    with fs.open_output_stream(where, compression=None) as out:
+    unfinished = f"{parent}/.{name}.unfinished"
+    with fs.open_output_stream(unfinished, compression=None) as out:
         out.write(text.encode("utf-8"))
+    fs.move(unfinished, where)
 
 
 def _read_text(path: str) -> str:
@@ -309,6 +312,12 @@ def run_resumable_crawl(spark: SparkSession, base: str) -> DataFrame:
     return run.results().select(*RESULT_COLUMNS)
 
 
+def run_fetch_attempt_log(spark: SparkSession, base: str) -> DataFrame:
+    """Every attempt of a crawl, with its error and the wait after it."""
+    _, _, _, run = _crawl_once(spark, base, "crawl")
+    return attempt_log(run.results())
+
+
 def run_crawl_report(spark: SparkSession, base: str) -> DataFrame:
     """One row on a crawl: URLs read, skipped, queued, archived and failed, and how far the ledger has come."""
     _, seed, ledger, run = _crawl_once(spark, base, "crawl")
@@ -389,6 +398,14 @@ SELECT url,
                  WHEN fa IS NOT NULL AND fa <= 3 THEN 2 * (pow(2, fa) - 1) ELSE 14 END AS DOUBLE) AS wait_seconds
 FROM j"""
 
+FETCH_ATTEMPT_LOG_SQL = f"""
+WITH a AS (SELECT r.*, unnest(range(1, attempts + 1)) AS attempt FROM ({RESUMABLE_CRAWL_SQL}) r)
+SELECT a.url, CAST(attempt AS INTEGER) AS attempt, CASE WHEN attempt < attempts THEN 'retried' ELSE outcome END AS result,
+       CASE WHEN attempt = attempts THEN a.status END AS status,
+       CASE WHEN attempt < attempts OR outcome = 'failed' THEN s.error_kind END AS error_kind,
+       CASE WHEN attempt < attempts THEN pow(2.0, attempt) ELSE 0.0 END AS wait_seconds
+FROM a LEFT JOIN served_responses s ON s.url = a.url"""
+
 FETCH_STATS_SQL = f"""
 SELECT outcome, status, count(*) AS urls, CAST(sum(attempts) AS BIGINT) AS attempts
 FROM ({RESUMABLE_CRAWL_SQL}) GROUP BY ALL"""

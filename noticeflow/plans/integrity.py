@@ -32,6 +32,7 @@ from noticeflow.functions.validation import (
 )
 from noticeflow.operators.joins import align_key, join_domains_requests
 from noticeflow.session import fresh_dir
+from noticeflow.sources.request_store import create_store, read_store, refresh_store
 from noticeflow.sources.tables import DOMAINS, REQUESTS, UNACTIONED, read_table, table_path
 
 RAW_REQUEST_SCHEMA = StructType(
@@ -229,11 +230,23 @@ def run_quarantine_invalid_requests(spark: SparkSession, base: str) -> DataFrame
 
 
 def run_merge_request_reexports(spark: SparkSession, base: str) -> DataFrame:
-    """Merge re-exports, write the merged table, and return it as written."""
+    """Merge re-exports into a stored table that later exports can update, and return it as stored."""
     rows = with_stored_position(spark.read.parquet(table_path(base, REQUESTS)))
-    out = fresh_dir(spark, "requests-merged")
-    merge_request_reexports(rows).write.parquet(out, compression="zstd")
-    return spark.read.parquet(out)
+    out = fresh_dir(spark, "request-store")
+    create_store(merge_request_reexports(rows), out)
+    return read_store(spark, out)
+
+
+def run_refresh_request_store(spark: SparkSession, base: str) -> DataFrame:
+    """Store an old export, bring it up to date with the newest one, and return what changed.
+
+    The old export is the first row of each request dated before 2024, the new one the last row of every request.
+    """
+    rows = with_stored_position(spark.read.parquet(table_path(base, REQUESTS)))
+    first = rows.groupBy("request_id").agg(F.min_by(F.struct(*REQUEST_COLUMNS), "_pos").alias("row")).select("row.*")
+    out = fresh_dir(spark, "request-store")
+    create_store(first.where("request_date < '2024'"), out)
+    return refresh_store(spark, out, merge_request_reexports(rows))
 
 
 def run_duplicate_request_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -283,6 +296,17 @@ MERGE_REQUEST_REEXPORTS_SQL = """
 SELECT * EXCLUDE (pos) FROM (SELECT *, row_number() OVER () AS pos FROM takedown_requests)
 QUALIFY pos = max(pos) OVER (PARTITION BY request_id)"""
 
+_CHANGED_COLUMNS_SQL = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in REQUEST_COLUMNS[1:])
+
+REFRESH_REQUEST_STORE_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER () AS pos FROM takedown_requests),
+     o AS (SELECT * FROM (SELECT * FROM r QUALIFY pos = min(pos) OVER (PARTITION BY request_id)) WHERE request_date < '2024'),
+     n AS (SELECT * FROM r QUALIFY pos = max(pos) OVER (PARTITION BY request_id)),
+     c AS (SELECT n.request_id, CASE WHEN o.request_id IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+                  CASE WHEN o.request_id IS NULL THEN [] ELSE list_filter([{_CHANGED_COLUMNS_SQL}], lambda x: x IS NOT NULL) END AS changed_columns
+           FROM n LEFT JOIN o ON o.request_id = n.request_id)
+SELECT * FROM c WHERE action = 'inserted' OR len(changed_columns) > 0"""
+
 DUPLICATE_REQUEST_IDS_SQL = """
 SELECT request_id, count(*) AS row_count, count(DISTINCT t) AS versions
 FROM takedown_requests t GROUP BY request_id HAVING count(*) > 1"""

@@ -10,6 +10,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (q.run_quarantine_invalid_requests, q.QUARANTINE_INVALID_REQUESTS_SQL),
     (q.run_merge_request_reexports, q.MERGE_REQUEST_REEXPORTS_SQL),
+    (q.run_refresh_request_store, q.REFRESH_REQUEST_STORE_SQL),
     (q.run_duplicate_request_ids, q.DUPLICATE_REQUEST_IDS_SQL),
     (q.run_orphan_domain_rows, q.ORPHAN_DOMAIN_ROWS_SQL),
     (q.run_unsigned_violations, q.UNSIGNED_VIOLATIONS_SQL),
