@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.llm.fm_index import BREAK, FMIndex
+from noticeflow.llm.names import keeps_other_columns
 from noticeflow.llm.storage import written
 from noticeflow.llm.words import ALPHANUMERIC, Chunk, Words, chunks, split
 from noticeflow.shipping import ship_package
@@ -142,6 +143,7 @@ def _find(phrases: Phrases, cut: bool) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+@keeps_other_columns("text", added=tuple(FOUND))
 def remove_test_passages(
     spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, item_bytes: int = ITEM_BYTES
 ) -> DataFrame:

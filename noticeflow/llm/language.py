@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.llm.linear import fit, probability
+from noticeflow.llm.names import keeps_other_columns
 from noticeflow.llm.storage import written
 from noticeflow.llm.words import Chunk, chunks
 from noticeflow.shipping import ship_package
@@ -177,6 +178,7 @@ def _predict(learned: Learned) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+@keeps_other_columns("text", added=("lang_pred", "score"))
 def predict_languages(spark: SparkSession, docs: DataFrame, learned: Learned) -> DataFrame:
     """``docs`` with the language of each text: ``lang_pred``, and ``score``, from 0 to 1 for a sure one.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.llm.names import keeps_other_columns
 from noticeflow.llm.storage import written
 from noticeflow.sources.tables import read_table
 
@@ -44,6 +45,7 @@ def _key(line: Column) -> Column:
     return F.when(F.octet_length(bare) == F.char_length(bare), F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
 
 
+@keeps_other_columns("doc_id", "text", added=("n_lines", "n_dropped"))
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold.
 
@@ -58,8 +60,6 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 5, m
     line and becomes an empty text.  Rows that share a ``doc_id`` count as one document,
     and rows without one keep all their lines.
 
-    Column names ``_lines``, ``_spread``, ``_id``, ``_hash`` and ``_drops`` are taken.
-
     Only hashes travel: each document's distinct long lines are hashed where
     they are read, counted with partial sums, and the hashes of shared lines
     are joined back to positions.  Texts are moved once, to meet the positions

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.llm.names import keeps_other_columns
 from noticeflow.llm.storage import written
 from noticeflow.shipping import ship_package
 from noticeflow.sources.tables import read_table
@@ -167,11 +168,12 @@ def mix_sources(
         "doc_id", "source", "size", "source_size", "target", (F.floor("rate") + F.col("extra")).alias("copies"), *keep)
 
 
+@keeps_other_columns("doc_id", "text", "source", added=("size", "source_size", "target", "copies"))
 def draw_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that a training mix takes, with all their columns and ``size, source_size, target, copies``.
 
     See :func:`mix_sources`.  ``copies`` is at least 1: documents that the mix doesn't take are left out.  Columns
-    of ``docs`` that already have the added names, ``_text`` or ``_row`` are replaced.
+    of ``docs`` that already have the added names are replaced.
     """
     added = ["size", "source_size", "target", "copies"]
     # Ids may repeat or be null, so each row gets a number, which only stays the same once written.

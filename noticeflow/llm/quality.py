@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.llm.linear import fit, probability, proportions
+from noticeflow.llm.names import keeps_other_columns
 from noticeflow.llm.storage import written
 from noticeflow.llm.words import SPACED, Chunk, Words, chunks, mixed, split
 from noticeflow.shipping import ship_package
@@ -193,6 +194,7 @@ def _score(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
+@keeps_other_columns("text", added=("quality",))
 def score_quality(spark: SparkSession, docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``quality``, the probability that a text is good, judged by all of it.
 
