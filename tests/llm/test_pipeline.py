@@ -13,6 +13,22 @@ def made_up(rng: random.Random, n: int) -> str:
     return " ".join("".join(rng.choice(["la", "ther", "on", "mi", "est", "ing", "ou"]) for _ in range(rng.randint(1, 4))) for _ in range(n)).capitalize() + "."
 
 
+def test_other_columns_pass_through_whatever_their_names(spark, tmp_path):
+    rng = random.Random(19)
+    names = ["_id", "_hash", "_drops", "Hits", "a.b", "Quality", "n_hit", "other_2", "_row", "group_id", "x`y"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    rows = [(k, made_up(rng, 60), "en", "s", 5, *[f"{n} of {k}" for n in names]) for k in range(60)]
+    rows += [(100 + k, rows[k % 3][1], None, None, None, *[None] * len(names)) for k in range(6)] + [(k, None, "en", "s", 0, *names) for k in (200, 200)]
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for part, frame in ("all", spark.createDataFrame(rows, schema)), ("none", spark.createDataFrame([], schema)):
+        for name, stage in corpus_pipeline.STAGES:
+            result = stage(spark, frame, str(tmp_path))
+            assert result.columns[: len(frame.columns)] == frame.columns, name
+            result.write.parquet(f"{tmp_path}/{part}/{name}")
+            frame = spark.read.parquet(f"{tmp_path}/{part}/{name}")
+        assert all(r[n] == f"{n} of {r.doc_id}" for r in frame.collect() for n in names) and (part == "none") == (frame.count() == 0)
+
+
 def test_stages_take_out_what_they_should(spark, tmp_path):
     rng = random.Random(18)
     clean = {k: f"{made_up(rng, 60)}\n{made_up(rng, 60)}" for k in range(200)}
