@@ -410,6 +410,11 @@ def run_notice_redirects(spark: SparkSession, base: str) -> DataFrame:
     return notice_redirects(read_table(spark, base, "takedown_requests", ["notice_url"]), read_table(spark, base, "fetch_redirects"))
 
 
+def run_redirect_targets(spark: SparkSession, base: str) -> DataFrame:
+    """The pages on which notice URLs end, with how many do."""
+    return redirect_targets(run_notice_redirects(spark, base))
+
+
 NOTICE_REDIRECTS_SQL = """
 WITH RECURSIVE moved AS (
   SELECT url, location FROM fetch_redirects WHERE status IN (301, 302, 303, 307, 308) AND location <> ''
@@ -422,3 +427,6 @@ WITH RECURSIVE moved AS (
 SELECT url, CASE WHEN n > 10 THEN 'too_many_redirects' ELSE 'reached' END AS outcome,
        CAST(least(n, 10) AS INTEGER) AS redirects, CASE WHEN n <= 10 THEN place END AS final_url
 FROM longest"""
+
+REDIRECT_TARGETS_SQL = f"""
+SELECT final_url, count(*) AS notice_urls FROM ({NOTICE_REDIRECTS_SQL}) WHERE final_url IS NOT NULL GROUP BY 1"""
