@@ -38,6 +38,15 @@ SENTENCES = {
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc-by-nc-4-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "cc0-notice": "CC0 1.0 Universal",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+    "lgpl-2.1-terms": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    "lgpl-3-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "epl-2-notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "bsl-1-notice": "Distributed under the Boost Software License, Version 1.0",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose",
     "all-rights-reserved": "All rights reserved",
 }
 # Sequences of sentences that make up a licence.  Where several begin at the same sentence, the first one listed holds.
@@ -64,8 +73,20 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-work"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-terms"]),
+    ("EPL-2.0", ["epl-2-notice"]),
+    ("BSL-1.0", ["bsl-1-notice"]),
+    ("Zlib", ["zlib-warranty", "zlib-grant"]),
     ("all-rights-reserved", ["all-rights-reserved"]),
 ]
+# Source files often only name their licence, each by its identifier.
+for _licence in sorted({licence for licence, _ in RULES} - {"all-rights-reserved"}):
+    SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES.append((_licence, [f"spdx-{_licence}"]))
 
 
 def normalised_words(text: str) -> str:
@@ -77,23 +98,31 @@ def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
-def _sentences(text: Column) -> Column:
-    """The normalised parts of a text that begin like a known sentence.
+def either(phrases: list[list[str]]) -> str:
+    """A pattern for the longest of several phrases, as a tree of their words, so that each word of a text is looked at once."""
+    by_word: dict[str, list[list[str]]] = {}
+    for phrase in filter(None, phrases):
+        by_word.setdefault(phrase[0], []).append(phrase[1:])
+    branches = []
+    for word, rests in sorted(by_word.items()):
+        longer = [rest for rest in rests if rest]
+        more = f"(?: {either(longer)})" if longer else ""
+        branches.append(f"{word}(?![a-z0-9]){more}{'?' if longer and len(longer) < len(rests) else ''}")
+    return f"(?:{'|'.join(branches)})"
 
-    A line break is no sign of a sentence's end, as licences are often wrapped or commented out.  A text is thus
-    cut wherever a known sentence begins.
-    """
-    opening = r"(?<![a-z0-9])(?=(?:" + "|".join(sorted(map(normalised_words, SENTENCES.values()))) + r")(?![a-z0-9]))"
-    return F.split(_normalised(text), opening)
+
+_KNOWN = {normalised_words(sentence): name for name, sentence in SENTENCES.items()}
+_ANY_SENTENCE = either([words.split() for words in _KNOWN])
 
 
-def _sentence_name(sentence: Column) -> Column:
-    """The name of the longest known sentence that a part begins with, or null."""
-    known = sorted(((normalised_words(s), name) for name, s in SENTENCES.items()), key=lambda x: -len(x[0]))
-    name = F.lit(None).cast("string")
-    for words, this in reversed(known):
-        name = F.when(F.startswith(F.concat(sentence, F.lit(" ")), F.lit(f"{words} ")), this).otherwise(name)
-    return name
+def _sentence_names(text: Column) -> Column:
+    """The names of all known sentences in a text, in order.
+
+    A line break is no sign of a sentence's end, as licences are often wrapped or commented out, so a sentence may begin at any word.
+    """
+    names = F.create_map(*[F.lit(x) for pair in _KNOWN.items() for x in pair])
+    found = F.regexp_extract_all(_normalised(text), F.lit(f"(?<![a-z0-9]){_ANY_SENTENCE}"), F.lit(0))
+    return F.transform(found, lambda words: F.element_at(names, words))
 
 
 def recognise_licences(docs: DataFrame) -> DataFrame:
@@ -110,12 +139,12 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     complete licence.  All three are empty where there is nothing to find, null texts included.
     Columns of ``docs`` that already have these names are replaced.
 
-    Every document is handled where it is read, by built-in functions only.
+    Repeated rows and very long texts are read like all others.  Every document is handled where it is read, by built-in functions only.
     """
     added = ("licences", "licence_sentences", "unmatched_sentences")
     none = F.array().cast("array<string>")
-    hint = F.col("text").rlike("(?i)license|permission|redistribut|software|liable|neither|reserved")  # a word of every known sentence
-    names = F.filter(F.transform(_sentences(F.col("text")), _sentence_name), lambda x: x.isNotNull())
+    hint = F.col("text").rlike("(?i)license|permission|redistribut|software|liable|neither|reserved|copyright|cc0")  # a word of every known sentence
+    names = _sentence_names(F.col("text"))
     licence = {"".join(f"{name};" for name in rule): licence for licence, rule in RULES}
     rules = "(?<![^;])(" + "|".join("".join(f"{re.escape(name)};" for name in rule) for _, rule in RULES) + ")"
     named = docs.drop(*added).withColumn("licence_sentences", F.when(F.coalesce(hint, F.lit(False)), names).otherwise(none))

@@ -154,7 +154,8 @@ def near_duplicates(
     length = prefix_length(trees, longest_prefix, similarity, recall)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = written(spark, texts.mapInArrow(_signatures(shingle_words, trees, length), SIGNATURES), "signatures")
-    same = signed.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("rep"), F.count_distinct("doc_id").alias("copies"))
+    # Written first, so that the join deals both sides anew and can split a text that very many documents hold.
+    same = written(spark, signed.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("rep"), F.count_distinct("doc_id").alias("copies")), "texts")
     members = written(
         spark, signed.select("doc_id", "set_id", "n_shingles").distinct().join(same, ["set_id", "n_shingles"]).select("doc_id", "rep", "copies"), "members")
 
@@ -181,8 +182,8 @@ def near_duplicates(
         .drop("other", "tiles")
     )
     found = written(spark, dealt.groupBy("task").applyInArrow(_verify(similarity), "rep long, n_links long, root long"), "links")
-    groups = connected_components(spark, found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("rep").agg(F.sum("n_links").alias("partners"))
+    groups = written(spark, connected_components(spark, found.select(F.col("rep").alias("a"), F.col("root").alias("b"))), "groups")
+    counts = written(spark, found.groupBy("rep").agg(F.sum("n_links").alias("partners")), "partners")
     grouped = (
         members.join(counts, "rep", "left").join(groups.withColumnRenamed("id", "rep"), "rep", "left")
         .select("doc_id", (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "rep").alias("group_id"))

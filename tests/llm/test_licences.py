@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 import textwrap
 
 from noticeflow.llm.licences import RULES, SENTENCES, recognise_licences
@@ -20,6 +22,31 @@ def test_every_rule_is_found_however_it_is_laid_out(spark):
     assert found(spark, texts) == [[licence] for licence, _ in RULES for _ in range(2)]
 
 
+def plain_search(text: str | None) -> list[str]:
+    """Licences found word by word."""
+    known = {tuple(re.findall("[a-z0-9]+", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    words, names, at = re.findall("[a-z0-9]+", (text or "").lower()), [], 0
+    while at < len(words):
+        size = max((len(k) for k in known if tuple(words[at : at + len(k)]) == k), default=0)
+        names += [known[tuple(words[at : at + size])]] if size else []
+        at += size or 1
+    licences = []
+    while names:
+        licence, size = next(((licence, len(rule)) for licence, rule in RULES if names[: len(rule)] == rule), (None, 1))
+        licences += [licence] if licence else []
+        names = names[size:]
+    return licences
+
+
+def test_matches_plain_search(spark):
+    rng = random.Random(9)
+    sentences = list(SENTENCES.values())
+    pieces = sentences + [s.rsplit(" ", 1)[0] for s in sentences] + ["License", "the software", "\n// ", "Other text.", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: Other"]
+    texts = [" ".join(rng.choice(pieces) + rng.choice(["", ".", "\n", " x"]) for _ in range(rng.randint(1, 12))) for _ in range(400)]
+    texts += [texts[0], "word " * 200_000 + sentences[0] + " word" * 200_000]
+    assert found(spark, texts) == [plain_search(text) for text in texts]
+
+
 def test_rules_are_read_in_order(spark):
     grant, source, binary, names = (SENTENCES[f"bsd-{k}"] for k in ("grant", "source", "binary", "names"))
     notice = SENTENCES["apache-2-notice"]

@@ -51,6 +51,22 @@ def test_groups_match_all_pairs(spark):
     assert near_duplicates(spark, frame.limit(0)).count() == 0
 
 
+def test_recall_at_the_defaults(spark):
+    rng = random.Random(6)
+    docs, close = [], 0
+    for k in range(1500):
+        text = [f"w{rng.randrange(5000)}" for _ in range(rng.randint(80, 200))]
+        changed = list(text)
+        for _ in range(len(text) // rng.choice([35, 45, 60])):
+            changed[rng.randrange(len(text))] = "new"
+        docs += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(changed))]
+        a, b = shingle_set(docs[-2][1]), shingle_set(docs[-1][1])
+        close += len(a & b) >= 0.8 * len(a | b)
+    found = near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string"))
+    linked = sum(r.n_links for r in found.collect()) // 2
+    assert 900 < close < 1500 and 0.99 * close <= linked <= close
+
+
 def test_prefix_is_shortened_until_recall_is_met():
     for recall in (0.5, 0.9, 0.99):
         n = prefix_length(24, 8, 0.8, recall)
