@@ -30,6 +30,7 @@ import datetime as dt
 import gzip
 import http
 import io
+import json
 import os
 import re
 import uuid
@@ -61,12 +62,13 @@ RECORD_FIELDS = [
     ("http_reason", pa.string()),
     ("http_headers", pa.list_(HEADER)),
     ("payload", pa.binary()),
+    ("path", pa.string()),
 ]
 RECORD_SCHEMA_DDL = (
     "warc_file string, record_index bigint, record_type string, record_id string, "
     "warc_date timestamp_ntz, target_uri string, "
     "warc_headers array<struct<name:string,value:string>>, http_protocol string, http_status int, "
-    "http_reason string, http_headers array<struct<name:string,value:string>>, payload binary"
+    "http_reason string, http_headers array<struct<name:string,value:string>>, payload binary, path string"
 )
 HTTP_TYPES = ("response", "request", "revisit")
 ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
@@ -242,6 +244,7 @@ def iter_records(path: str, record_types: set[str] | None = None, max_responses:
                     reason,
                     None if http_headers is None else [{"name": n, "value": v} for n, v in http_headers],
                     payload,
+                    path,
                 )
             if rtype == "response":
                 responses += 1
@@ -262,10 +265,10 @@ class ArchivePartition(InputPartition):
 
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict):
-        paths = options.get("paths") or options.get("path")
-        if not paths:
+        paths = json.loads(options.get("paths") or "[]") or [options.get("path")]
+        if not all(paths):
             raise ValueError("warc: no path given")
-        self.paths = [p for p in paths.split(",") if p]
+        self.paths = paths
         types = options.get("recordTypes")
         self.record_types = {t.strip() for t in types.split(",")} if types else None
         self.max_responses = int(options.get("maxResponsesPerFile", "0"))
@@ -277,7 +280,7 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for row in iter_records(partition.path, self.record_types, self.max_responses):
             rows.append(row)
-            size += len(row[-1])
+            size += len(row[-2])
             if len(rows) >= BATCH_RECORDS or size >= BATCH_BYTES:
                 yield _to_batch(rows)
                 rows, size = [], 0
@@ -450,10 +453,13 @@ def read_warc(
     record_types: Sequence[str] | None = None,
     max_responses_per_file: int = 0,
 ) -> DataFrame:
-    """Records of every archive under ``paths``, in (file, index) order per file."""
+    """Records of every archive under ``paths``, in (file, index) order per file.
+
+    ``warc_file`` is a file's name, and ``path`` where it lies, as two folders may have files of the same name.
+    """
     register(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.format("warc").option("paths", ",".join(paths))
+    reader = spark.read.format("warc").option("paths", json.dumps(paths))
     if record_types:
         reader = reader.option("recordTypes", ",".join(record_types))
     if max_responses_per_file > 0:

@@ -116,3 +116,15 @@ def test_one_gzip_member_per_record(spark, tmp_path):
         members += 1
         data = d.unused_data[8:]
     assert members == 3
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    # Pages made up for the test; one folder's name has a comma.
+    pages = spark.createDataFrame([(f"https://n.example/{k}", "a-00000.warc.gz", b"x", 200) for k in range(12)], "target_uri string, warc_file string, payload binary, http_status int")
+    folders = [str(tmp_path / name) for name in ("one", "two, later")]
+    for folder in folders:
+        write_warc(pages.coalesce(1), folder, file_column="warc_file")
+    back = read_warc(spark, folders)
+    assert back.count() == 24 and {r.path.rsplit("/", 2)[-2] for r in back.select("path").collect()} == {"one", "two, later"}
+    assert a.archive_preview(back).count() == 20 and a.archive_stats(back).count() == 2
+    assert [r.responses_read for r in a.preview_read_counts(back).collect()] == [10, 10]
