@@ -71,6 +71,17 @@ def _seconds_of_day(ts: Column) -> Column:
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts).cast("double")
 
 
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970 to a ``timestamp_ntz``, the same in every session time zone."""
+    ts = _as_col(ts)
+    return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + _seconds_of_day(ts).cast("bigint")
+
+
+def strict_text(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` of whole seconds, written as a strict request date."""
+    return F.concat(F.replace(_as_col(ts).cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in days (with fraction) for two ``timestamp_ntz`` values.
 
