@@ -23,6 +23,7 @@ in the ledger.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.fs as pafs
@@ -31,17 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, attempt_log, fetch
-from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, fetchable_urls, frontier_stats
+from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, LATEST_CAPTURE_PER_URL_SQL, fetchable_urls, frontier_stats, latest_capture_per_url
 from noticeflow.session import fresh_dir
 from noticeflow.shipping import ship_package
 from noticeflow.sources.ledger import Ledger, clean_ledger
-from noticeflow.sources.tables import LEDGER, REQUESTS, RESPONSES, read_table
+from noticeflow.sources.tables import LEDGER, REQUESTS, RESPONSES, WARC_RECORDS, read_table
 from noticeflow.sources.warc import filesystem, read_warc, write_warc
 
 CRAWL_REPORT = (
     "urls_read", "invalid", "completed", "queued", "distinct_queued", "archived", "failed",
     "initially_completed", "newly_completed", "total_completed",
 )
+# Answers that may be gone at the next try: too many requests, and a server or gateway in trouble.
+TEMPORARY_ERRORS = (429, 500, 502, 503, 504)
+
 RESULT_COLUMNS = ("url", "outcome", "attempts", "status", "wait_seconds")
 
 
@@ -255,6 +259,38 @@ def crawl_until_settled(
     )
 
 
+def recrawl_error_pages(
+    spark: SparkSession,
+    urls: DataFrame,
+    records: DataFrame,
+    ledger: Ledger,
+    transport: Transport,
+    run_dir: str,
+    archive_dir: str,
+    retry_statuses: Sequence[int] = TEMPORARY_ERRORS,
+    policy: RetryPolicy = RetryPolicy(),
+    url_col: str = "url",
+) -> DataFrame:
+    """Fetch pages again whose latest response in the archive ``records`` is a temporary error.
+
+    A crawl takes any HTTP status for success and never returns to such a page.  This job does, whether or not the ledger holds it.  New
+    responses go to new archive files in ``archive_dir``, and archived URLs to the ledger if it lacks them.  Returns
+    ``url, old_status, outcome, attempts, new_status``.  A run that stops is resumed by calling it again with the same ``run_dir``.
+    """
+    failing, progress = f"{run_dir}/failing", f"{run_dir}/_failing"
+    if not _exists(progress):
+        captured = latest_capture_per_url(records).where(F.col("status").isin(*retry_statuses))
+        known = fetchable_urls(urls.select(F.col(url_col).alias("url")), "url")
+        captured.join(known, "url", "left_semi").select("url", F.col("status").alias("old_status")).write.mode("overwrite").parquet(failing)
+        _write_text(progress, "")
+    before = spark.read.schema("url string, old_status int").parquet(failing)
+    # The run keeps a ledger of its own, as the crawl's ledger would rule out the very pages to fetch.
+    run = resumable_crawl(spark, before, Ledger(f"{run_dir}/fetched"), transport, f"{run_dir}/crawl", archive_dir, policy=policy)
+    results = run.results()
+    ledger.append(results.where("outcome = 'archived'").select("url").join(ledger.completed(spark), "url", "left_anti"))
+    return before.join(results, "url").select("url", "old_status", "outcome", "attempts", F.col("status").alias("new_status"))
+
+
 def http_envelope(responses: DataFrame) -> DataFrame:
     """Status line and CRLF-terminated header block of each response."""
     block = F.array_join(
@@ -363,6 +399,12 @@ def run_crawl_until_settled(spark: SparkSession, base: str) -> DataFrame:
                                f"{root}/archive")
 
 
+def run_recrawl_error_pages(spark: SparkSession, base: str) -> DataFrame:
+    root, _, ledger, urls, transport = _setup(spark, base, "recrawl")
+    records = read_table(spark, base, WARC_RECORDS, ["warc_file", "record_index", "record_type", "warc_date", "target_uri", "http_status"])
+    return recrawl_error_pages(spark, urls, records, ledger, transport, f"{root}/run", f"{root}/archive")
+
+
 def run_http_envelope(spark: SparkSession, base: str) -> DataFrame:
     return http_envelope(read_table(spark, base, RESPONSES, ["url", "protocol", "status", "reason", "headers"]))
 
@@ -381,13 +423,8 @@ def run_write_warc_archive(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Expected-result SQL (DuckDB) for the replayed crawl: outcome of every frontier URL.
-RESUMABLE_CRAWL_SQL = f"""
-WITH f AS (SELECT DISTINCT notice_url AS url FROM takedown_requests
-           WHERE (notice_url LIKE 'http://%' OR notice_url LIKE 'https://%')
-             AND notice_url NOT IN (SELECT url FROM ({CLEAN_LEDGER_SQL}))),
-     j AS (SELECT f.url, s.failing_attempts AS fa, s.error_kind AS ek, s.status
-           FROM f LEFT JOIN served_responses s ON s.url = f.url)
+# Expected-result SQL (DuckDB) for a replayed crawl: the outcome of every URL of a frontier.
+_REPLAY_SQL = """
 SELECT url,
        CASE WHEN fa IS NOT NULL AND coalesce(ek, '') <> 'invalid_url' AND fa <= 3 THEN 'archived' ELSE 'failed' END
          AS outcome,
@@ -396,7 +433,16 @@ SELECT url,
        CASE WHEN fa IS NOT NULL AND coalesce(ek, '') <> 'invalid_url' AND fa <= 3 THEN status END AS status,
        CAST(CASE WHEN ek = 'invalid_url' AND fa IS NOT NULL THEN 0
                  WHEN fa IS NOT NULL AND fa <= 3 THEN 2 * (pow(2, fa) - 1) ELSE 14 END AS DOUBLE) AS wait_seconds
-FROM j"""
+FROM (SELECT f.url, s.failing_attempts AS fa, s.error_kind AS ek, s.status
+      FROM ({frontier}) f LEFT JOIN served_responses s ON s.url = f.url)"""
+
+_NOTICE_URLS_SQL = "SELECT DISTINCT notice_url AS url FROM takedown_requests WHERE (notice_url LIKE 'http://%' OR notice_url LIKE 'https://%')"
+
+RESUMABLE_CRAWL_SQL = _REPLAY_SQL.format(frontier=f"{_NOTICE_URLS_SQL} AND notice_url NOT IN (SELECT url FROM ({CLEAN_LEDGER_SQL}))")
+
+RECRAWL_ERROR_PAGES_SQL = f"""
+SELECT url, c.status AS old_status, r.outcome, r.attempts, r.status AS new_status
+FROM ({_REPLAY_SQL.format(frontier=_NOTICE_URLS_SQL)}) r JOIN ({LATEST_CAPTURE_PER_URL_SQL}) c USING (url) WHERE c.status IN (429, 500, 502, 503, 504)"""
 
 FETCH_ATTEMPT_LOG_SQL = f"""
 WITH a AS (SELECT r.*, unnest(range(1, attempts + 1)) AS attempt FROM ({RESUMABLE_CRAWL_SQL}) r)

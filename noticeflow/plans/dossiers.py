@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.functions.categories import categorize
@@ -36,6 +36,33 @@ def notice_page_links(spark: SparkSession, records: DataFrame) -> DataFrame:
         F.count("*").alias("captures"), F.min("warc_date").alias("first_seen"), F.max("warc_date").alias("last_seen"))
 
 
+def notice_page_changes(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Archived pages whose links differ from the page's version before: which were ``added``, which ``removed``.
+
+    A version is a response of status 200 with text.  A page's versions follow one another by ``warc_date``, then file and place in it.
+    Order and repetition of links within a page don't matter, and error pages in between are passed over.  A first version gives no row.
+
+    Versions are put in order day by day.  Only the last one of each day is handed on to the next, so a page captured very often is spread over tasks.
+    """
+    ship_package(spark)
+    pages = records.where("record_type = 'response' and http_status = 200 and target_uri is not null")
+    pages = pages.where(content_kind(content_type("http_headers")) == "text").select(
+        "warc_file", "record_index", F.col("target_uri").alias("notice_url"), "warc_date", "http_headers", "payload")
+    links = F.sort_array(F.array_distinct(F.regexp_extract_all("text", F.lit(LINK), F.lit(0))))
+    versions = decode_payloads(pages).where("text is not null").select(
+        "warc_file", "record_index", "notice_url", "warc_date", F.col("warc_date").cast("date").alias("day"), links.alias("links"))
+    versions = written(spark, versions, "page-versions")
+
+    order, version = ("warc_date", "warc_file", "record_index"), F.struct("warc_date", "links")
+    last = versions.groupBy("notice_url", "day").agg(F.max_by(version, F.struct(*order)).alias("last"))
+    handed_on = last.select("notice_url", "day", F.lag("last").over(Window.partitionBy("notice_url").orderBy("day")).alias("handed_on"))
+    same_day = F.lag(version).over(Window.partitionBy("notice_url", "day").orderBy(*order))
+    pairs = versions.withColumn("same_day", same_day).join(handed_on, ["notice_url", "day"]).withColumn("before", F.coalesce("same_day", "handed_on"))
+    return pairs.where("links <> before.links").select(
+        "warc_file", "record_index", "notice_url", F.col("before.warc_date").alias("previous_date"), F.col("warc_date").alias("changed_date"),
+        F.array_except("links", "before.links").alias("added"), F.array_except("before.links", "links").alias("removed"))
+
+
 def reconcile_url_counters(spark: SparkSession, requests: DataFrame, domains: DataFrame, unactioned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Where the counters of requests disagree with the rows they should sum up, and how often: ``(differences, totals)``.
 
@@ -90,6 +117,10 @@ def run_notice_page_links(spark: SparkSession, base: str) -> DataFrame:
     return notice_page_links(spark, read_table(spark, base, WARC_RECORDS, ["record_type", "target_uri", "warc_date", "http_headers", "payload"]))
 
 
+def run_notice_page_changes(spark: SparkSession, base: str) -> DataFrame:
+    return notice_page_changes(spark, read_table(spark, base, WARC_RECORDS))
+
+
 def run_reconcile_url_counters(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_url_counters(spark, _latest_requests(spark, base), read_table(spark, base, DOMAINS), read_table(spark, base, UNACTIONED, ["request_id", "url"]))[0]
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from noticeflow.operators.fetch import ReplayTransport, RetryPolicy
 from noticeflow.plans import crawl as c
+from noticeflow.plans.frontier import latest_capture_per_url
 from noticeflow.sources.ledger import Ledger
 from noticeflow.sources.warc import read_warc
 from tests.oracle import assert_same, duck
@@ -17,6 +20,7 @@ CASES = [
     (c.run_ledger_append, c.LEDGER_APPEND_SQL),
     (c.run_crawl_resume_after_stop, c.RESUMABLE_CRAWL_SQL),
     (c.run_http_envelope, c.HTTP_ENVELOPE_SQL),
+    (c.run_recrawl_error_pages, c.RECRAWL_ERROR_PAGES_SQL),
 ]
 
 
@@ -130,6 +134,26 @@ def test_a_stop_at_any_step_loses_and_repeats_nothing(spark, tmp_path, monkeypat
     assert sorted(r.url for r in ledger.completed(spark).collect()) == sorted(hosts[:30])
 
 
+def test_error_pages_are_fetched_again(spark, tmp_path):
+    # Pages and earlier captures made up for the test.
+    day = dt.datetime(2024, 1, 1)
+    captures = [("http://a/ok", 0, 503), ("http://a/404", 0, 503), ("http://a/404", 1, 200), ("http://a/slow", 0, 200), ("http://a/slow", 1, 429), ("http://a/down", 0, 500), ("http://b/unlisted", 0, 500)]
+    archive = str(tmp_path / "archive")
+    c.write_warc(spark.createDataFrame([("response", u, s, "HTTP/1.1", day + dt.timedelta(days=d), u.encode()) for u, d, s in captures],
+                                       "record_type string, target_uri string, http_status int, http_protocol string, warc_date timestamp_ntz, payload binary"), archive)
+    earlier = {f.name: f.read_bytes() for f in (tmp_path / "archive").glob("*.gz")}
+    old = spark.createDataFrame(read_warc(spark, archive).collect(), read_warc(spark, archive).schema)
+    ledger = Ledger(str(tmp_path / "ledger"), seed=spark.createDataFrame([("http://a/ok",)], "line string"))
+    for _ in range(2):  # The second call finds everything done.
+        found = c.recrawl_error_pages(spark, _urls(spark), old, ledger, ReplayTransport(_web(spark)), str(tmp_path / "run"), archive)
+        assert {tuple(r) for r in found.collect()} == {
+            ("http://a/ok", 503, "archived", 1, 200), ("http://a/slow", 429, "archived", 3, 200), ("http://a/down", 500, "failed", 4, None)}
+        assert sorted(r.line for r in ledger.lines(spark).collect()) == ["http://a/ok", "http://a/slow"]
+        now = {r.url: (r.status, r.captures) for r in latest_capture_per_url(read_warc(spark, archive)).collect()}
+        assert now == {"http://a/ok": (200, 2), "http://a/slow": (200, 3), "http://a/404": (200, 2), "http://a/down": (500, 1), "http://b/unlisted": (500, 1)}
+    assert earlier.items() <= {f.name: f.read_bytes() for f in (tmp_path / "archive").glob("*.gz")}.items()
+
+
 def test_report_adds_up(spark, sf001):
     r = c.run_crawl_report(spark, sf001).first()
     outcomes = {x.outcome: x["count"] for x in c.run_resumable_crawl(spark, sf001).groupBy("outcome").count().collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -33,6 +34,39 @@ def test_links_of_made_up_pages(spark):
     assert found == {("http://a.example/x", 2), ("http://c.example?q=", 1)}
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_changes_match_plain_search(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    texts = {(r.warc_file, r.record_index): r.text for r in run_decode_archive_responses(spark, base).select("warc_file", "record_index", "text").collect()}
+    before, want = {}, set()
+    for file, index, uri, date in duck(base).execute("""SELECT warc_file, record_index, target_uri, warc_date FROM warc_records
+            WHERE record_type = 'response' AND http_status = 200 AND target_uri IS NOT NULL ORDER BY warc_date, warc_file, record_index""").fetchall():
+        if texts[file, index] is None:
+            continue
+        links = set(re.findall(r"""https?://[^ \t\n\r<>'"]+""", texts[file, index]))
+        if uri in before and before[uri][1] != links:
+            then, old = before[uri]
+            want.add((file, index, uri, then, date, tuple(sorted(links - old)), tuple(sorted(old - links))))
+        before[uri] = date, links
+    found = [(*r[:5], tuple(r.added), tuple(r.removed)) for r in dossiers.run_notice_page_changes(spark, base).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
+def test_changes_of_made_up_pages(spark):
+    # Captures of two pages, made up for the test: on one day, on later days, with an error page and an image in between.
+    html, image = [("Content-Type", "text/html")], [("Content-Type", "image/png")]
+    captures = [
+        ("u", "2024-01-01T10:00:00", 200, html, b"http://a http://b"), ("u", "2024-01-01T11:00:00", 200, html, b"http://b http://a http://a"),
+        ("u", "2024-01-01T12:00:00", 200, html, b"http://b"), ("u", "2024-01-02T00:00:00", 503, html, b"http://z"), ("u", "2024-01-03T00:00:00", 200, image, b""),
+        ("u", "2024-01-05T00:00:00", 200, html, b"http://b http://c http://C"), ("u", "2024-01-05T00:00:00", 200, html, b""), ("v", "2024-01-01T10:00:00", 200, html, b"http://a"),
+    ]
+    rows = [("f", k, "response", uri, dt.datetime.fromisoformat(date), status, headers, page) for k, (uri, date, status, headers, page) in enumerate(captures)]
+    frame = spark.createDataFrame(rows, "warc_file string, record_index long, record_type string, target_uri string, warc_date timestamp_ntz, http_status int, "
+                                        "http_headers array<struct<name:string,value:string>>, payload binary")
+    found = {r.record_index: (r.previous_date.day, r.added, r.removed) for r in dossiers.notice_page_changes(spark, frame).collect()}
+    assert found == {2: (1, [], ["http://a"]), 5: (1, ["http://C", "http://c"], []), 6: (5, [], ["http://C", "http://b", "http://c"])}
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_counters(spark, request, folder):
     base = request.getfixturevalue(folder)
