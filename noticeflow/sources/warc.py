@@ -117,7 +117,7 @@ def list_archives(paths: Sequence[str]) -> list[str]:
 # ---------------------------------------------------------------- parsing
 
 
-def _parse_header_lines(lines: list[bytes]) -> list[tuple[str, str]]:
+def parse_header_lines(lines: list[bytes]) -> list[tuple[str, str]]:
     headers: list[tuple[str, str]] = []
     for raw in lines:
         text = raw.decode("utf-8", "replace").rstrip("\r\n")
@@ -159,7 +159,7 @@ def iter_blocks(stream) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
             if h in (b"\r\n", b"\n"):
                 break
             lines.append(h)
-        headers = _parse_header_lines(lines)
+        headers = parse_header_lines(lines)
         length_text = header(headers, "Content-Length")
         try:
             length = int(length_text)
@@ -218,34 +218,39 @@ def open_archive(path: str):
     return buffered
 
 
+def record_row(path: str, index: int, headers: list[tuple[str, str]], block: bytes) -> tuple:
+    """A record's values in the order of ``RECORD_FIELDS``."""
+    rtype = header(headers, "WARC-Type")
+    protocol = status = reason = None
+    http_headers = None
+    payload = block
+    if rtype in HTTP_TYPES and block:
+        protocol, status, reason, http_headers, payload = split_http(block, rtype)
+    return (
+        os.path.basename(path.rstrip("/")),
+        index,
+        rtype,
+        header(headers, "WARC-Record-ID"),
+        parse_warc_date(header(headers, "WARC-Date")),
+        header(headers, "WARC-Target-URI"),
+        [{"name": n, "value": v} for n, v in headers],
+        protocol,
+        status,
+        reason,
+        None if http_headers is None else [{"name": n, "value": v} for n, v in http_headers],
+        payload,
+        path,
+    )
+
+
 def iter_records(path: str, record_types: set[str] | None = None, max_responses: int = 0):
     """Row tuples of one archive file, in file order."""
-    name = os.path.basename(path.rstrip("/"))
     responses = 0
     with open_archive(path) as stream:
         for index, (headers, block) in enumerate(iter_blocks(stream)):
             rtype = header(headers, "WARC-Type")
             if record_types is None or rtype in record_types:
-                protocol = status = reason = None
-                http_headers = None
-                payload = block
-                if rtype in HTTP_TYPES and block:
-                    protocol, status, reason, http_headers, payload = split_http(block, rtype)
-                yield (
-                    name,
-                    index,
-                    rtype,
-                    header(headers, "WARC-Record-ID"),
-                    parse_warc_date(header(headers, "WARC-Date")),
-                    header(headers, "WARC-Target-URI"),
-                    [{"name": n, "value": v} for n, v in headers],
-                    protocol,
-                    status,
-                    reason,
-                    None if http_headers is None else [{"name": n, "value": v} for n, v in http_headers],
-                    payload,
-                    path,
-                )
+                yield record_row(path, index, headers, block)
             if rtype == "response":
                 responses += 1
                 if max_responses > 0 and responses >= max_responses:
@@ -258,6 +263,19 @@ def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=[n for n, _ in RECORD_FIELDS])
 
 
+def record_batches(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Row tuples as Arrow batches of bounded size."""
+    rows, size = [], 0
+    for row in records:
+        rows.append(row)
+        size += len(row[-2])
+        if len(rows) >= BATCH_RECORDS or size >= BATCH_BYTES:
+            yield _to_batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _to_batch(rows)
+
+
 @dataclass
 class ArchivePartition(InputPartition):
     path: str
@@ -277,15 +295,7 @@ class WarcReader(DataSourceReader):
         return [ArchivePartition(p) for p in list_archives(self.paths)]
 
     def read(self, partition):
-        rows, size = [], 0
-        for row in iter_records(partition.path, self.record_types, self.max_responses):
-            rows.append(row)
-            size += len(row[-2])
-            if len(rows) >= BATCH_RECORDS or size >= BATCH_BYTES:
-                yield _to_batch(rows)
-                rows, size = [], 0
-        if rows:
-            yield _to_batch(rows)
+        return record_batches(iter_records(partition.path, self.record_types, self.max_responses))
 
 
 # ---------------------------------------------------------------- writing
