@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +24,8 @@ FILE_TOKENS = 1 << 21
 CHUNK_BYTES = 4 << 20  # of text, encoded together
 KNOWN_WORDS = 600_000  # whose ids a task remembers
 ENCODED_AT_ONCE = 10_000  # texts or words, as each takes about a kilobyte until its ids are read
+JOINED_WORDS = 500  # encoded as one text, which takes half the time of encoding each alone
+_EDGE_SPACE = r"^$|^[\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
 # A space inside a run of white space, or after one at the end of a text, isn't where a token starts.
 _UNSAFE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 
@@ -49,6 +50,8 @@ class Encoder:
         split = told.get("pre_tokenizer") or {}
         # Only then does a token start at every single space, so that words can be encoded one by one.
         self.by_word = told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.opens_word = np.zeros(self.size, dtype=bool)
+        self.opens_word[[k for token, k in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
         self._forget()
 
     def _forget(self) -> None:
@@ -67,13 +70,17 @@ class Encoder:
         if len(self.known) + len(new) > KNOWN_WORDS:
             self._forget()
             new = words
-        ids, sizes = array("I"), array("q")
-        for found in self._encode([" " + w for w in new]):
-            ids.extend(found)
-            sizes.append(len(found))
-        sizes = np.array(sizes, dtype=np.int64)
+        # Words with white space at an edge are encoded alone, as it would join the space between words.
+        alone = pc.match_substring_regex(pa.array(new, pa.string()), _EDGE_SPACE).to_pylist()
+        new = [w for w, x in zip(new, alone) if not x] + [w for w, x in zip(new, alone) if x]
+        joined = len(new) - sum(alone)
+        ids = [np.array(x, dtype=np.uint32) for x in self._encode([" " + " ".join(new[k : min(joined, k + JOINED_WORDS)]) for k in range(0, joined, JOINED_WORDS)])]
+        ids = np.concatenate([np.zeros(0, dtype=np.uint32), *ids])
+        sizes = np.diff(np.append(np.flatnonzero(self.opens_word[ids]), len(ids)))
+        rest = [np.array(x, dtype=np.uint32) for x in self._encode([" " + w for w in new[joined:]])]
+        ids, sizes = np.concatenate([ids, *rest]), np.append(sizes, [len(x) for x in rest]).astype(np.int64)
         self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
-        self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, np.array(ids, dtype=np.uint32))
+        self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, ids)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
