@@ -18,6 +18,8 @@ from noticeflow.sources.tables import WARC_RECORDS, read_table
 
 # Letters, marks and digits of any script.
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# A word that nearly every page holds is joined in this many parts.
+PARTS = 64
 INDEX_SCHEMA = "word string, url string, length int, occurrences bigint"
 
 
@@ -57,12 +59,15 @@ def search(spark: SparkSession, index_dir: str, queries: DataFrame, k: int = 10)
     index = spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
     pages = index.where("word is null").agg(F.count("*").alias("n"), F.avg("length").alias("length")).first()
     asked = queries.select("query").where("query is not null").distinct().select("query", F.explode(F.array_distinct(words("query"))).alias("word"))
-    held = index.join(asked.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("holding"))
+    # Rows are dealt by word and address, and the few words asked for are repeated in every part.
+    index = index.where("word is not null").withColumn("part", F.pmod(F.xxhash64("url"), F.lit(PARTS)).cast("int"))
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    held = index.join(asked.select("word").distinct().select("word", part), ["word", "part"], "left_semi").groupBy("word").agg(F.count("*").alias("holding"))
     rarity = F.log(1 + (pages.n - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
-    weights = asked.join(held, "word").select("query", "word", rarity.alias("weight"))
+    weights = asked.join(held, "word").select("query", "word", rarity.alias("weight"), part)
     size = 0.25 + 0.75 * F.col("length") / (pages.length or 1.0)
     score = F.col("weight") * 2.2 * F.col("occurrences") / (F.col("occurrences") + 1.2 * size)
-    scored = index.join(weights, "word").groupBy("query", "url").agg(F.round(F.sum(score), 9).alias("score"))
+    scored = index.join(weights, ["word", "part"]).groupBy("query", "url").agg(F.round(F.sum(score), 9).alias("score"))
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "url"))
     return scored.withColumn("rank", best).where(F.col("rank") <= k).select("query", "rank", "url", "score")
 
