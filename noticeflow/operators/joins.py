@@ -32,3 +32,14 @@ def join_domains_requests(domains: DataFrame, requests: DataFrame, key: str = "r
     """
     domains = align_key(domains, requests, key)
     return domains.join(requests, key, "inner")
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join on ``key``, in which rows of ``left`` without a key are spread over tasks by another column.
+
+    Spark sends all null keys of a shuffled left join to one task.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.lit(0).cast("bigint"))
+    # Always 0.  Spark would take a plain 0 out of the join's keys, and with it what spreads the rows.
+    zero = F.pmod(F.xxhash64(key), F.lit(1).cast("bigint"))
+    return left.withColumn("_spread", spread).join(right.withColumn("_spread", zero), [key, "_spread"], "left").drop("_spread")

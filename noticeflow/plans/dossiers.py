@@ -9,6 +9,7 @@ from noticeflow.functions.categories import categorize
 from noticeflow.functions.headers import content_kind, content_type
 from noticeflow.functions.validation import COUNTERS
 from noticeflow.operators.decode import decode_payloads
+from noticeflow.operators.joins import left_join
 from noticeflow.plans.frontier import LATEST_CAPTURE_PER_URL_SQL, latest_capture_per_url
 from noticeflow.plans.integrity import MERGE_REQUEST_REEXPORTS_SQL, merge_request_reexports, with_stored_position
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL
@@ -99,7 +100,7 @@ def notice_dossiers(requests: DataFrame, domains: DataFrame, unactioned: DataFra
     left = unactioned.where("url is not null").groupBy("request_id").agg(F.sort_array(F.collect_set("url")).alias("unactioned_urls"))
     captures = latest_capture_per_url(records).select(
         F.col("url").alias("notice_url"), F.struct("warc_file", "record_index", "warc_date", "status").alias("capture"))
-    joined = requests.join(named, "request_id", "left").join(left, "request_id", "left").join(captures, "notice_url", "left")
+    joined = left_join(requests.join(named, "request_id", "left").join(left, "request_id", "left"), captures, "notice_url", "request_id")
     return joined.select(
         "request_id", "request_date", "notice_url", "owner_name", "reporter_name",
         F.coalesce("domains", F.array().cast(named.schema["domains"].dataType)).alias("domains"),

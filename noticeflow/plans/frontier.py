@@ -19,7 +19,7 @@ from noticeflow.functions.dates import days_between, month_start, parse_strict_t
 from noticeflow.functions.categories import categorize
 from noticeflow.functions.urls import URL_KINDS, is_fetchable, url_kind
 from noticeflow.operators.aggregates import share_of_group
-from noticeflow.operators.joins import align_key
+from noticeflow.operators.joins import align_key, left_join
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL
 from noticeflow.sources.ledger import clean_ledger
 from noticeflow.sources.tables import DOMAINS, LEDGER, REQUESTS, UNACTIONED, WARC_RECORDS, read_table
@@ -70,15 +70,17 @@ def frontier(urls: DataFrame, completed: DataFrame, url_col: str = "url") -> Dat
 def frontier_stats(requests: DataFrame, completed: DataFrame, url_col: str = "notice_url") -> DataFrame:
     """URLs read, skipped as invalid, skipped as completed, queued (and distinct)."""
     marked = completed.select("url", F.lit(True).alias("_done"))
-    rows = requests.select(F.col(url_col).alias("url")).join(marked, "url", "left")
+    # One row per address before the join, as null and other repeated values would all meet in one task.
+    urls = requests.groupBy(F.col(url_col).alias("url")).agg(F.count(F.lit(1)).alias("_n")).join(marked, "url", "left")
     valid = is_fetchable("url")
     queued = valid & F.col("_done").isNull()
-    return rows.agg(
-        F.count(F.lit(1)).alias("urls_read"),
-        F.count_if(~valid).alias("invalid"),
-        F.count_if(valid & F.col("_done")).alias("completed"),
-        F.count_if(queued).alias("queued"),
-        F.count_distinct(F.when(queued, F.col("url"))).alias("distinct_queued"),
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0).cast("bigint"))
+    return urls.agg(
+        rows(F.lit(True)).alias("urls_read"),
+        rows(~valid).alias("invalid"),
+        rows(valid & F.col("_done")).alias("completed"),
+        rows(queued).alias("queued"),
+        F.count_if(queued).alias("distinct_queued"),
     )
 
 
@@ -165,7 +167,7 @@ def notice_capture_lag(
         .agg(F.min("warc_date").alias("first_capture"))
     )
     lag = days_between("ts", "first_capture")
-    joined = notices.join(first, "url", "left").select(month_start("ts").alias("month"), lag.alias("lag_days"))
+    joined = left_join(notices, first, "url", "request_id").select(month_start("ts").alias("month"), lag.alias("lag_days"))
     quantiles = F.percentile_approx("lag_days", list(percentiles), accuracy)
     summary = joined.groupBy("month").agg(
         F.count(F.lit(1)).alias("notices"),
@@ -196,7 +198,7 @@ def capture_status_by_category(requests: DataFrame, domains: DataFrame, records:
     ).distinct()
     notices = requests.select("request_id", F.col("notice_url").alias("url")).distinct()
     status = response_captures(records).select("url", F.col("latest.http_status").alias("status"))
-    per_request = notices.join(status, "url", "left").select("request_id", "status")
+    per_request = left_join(notices, status, "url", "request_id").select("request_id", "status")
     cats = align_key(cats, per_request, "request_id")
     cells = (
         cats.join(per_request, "request_id", "inner")

@@ -154,13 +154,14 @@ def duplicate_request_ids(requests: DataFrame) -> DataFrame:
 def orphan_domain_rows(domains: DataFrame, requests: DataFrame) -> DataFrame:
     """Domain rows with a null id, and with an id no request has."""
     known = requests.select("request_id").distinct().withColumn("_known", F.lit(True))
-    ids = align_key(domains.select("request_id"), known, "request_id")
+    # One row per id before the join, as null ids would all meet in one task.
+    ids = align_key(domains.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")), known, "request_id")
     flagged = ids.join(known, "request_id", "left")
     orphan = F.col("request_id").isNotNull() & F.col("_known").isNull()
     summary = flagged.agg(
-        F.count_if(F.col("request_id").isNull()).alias("null_rows"),
-        F.count_if(orphan).alias("unknown_rows"),
-        F.count_distinct(F.when(orphan, F.col("request_id"))).alias("unknown_ids"),
+        F.coalesce(F.sum(F.when(F.col("request_id").isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("unknown_rows"),
+        F.count_if(orphan).alias("unknown_ids"),
     )
     return summary.select(
         F.inline(

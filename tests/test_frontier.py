@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from noticeflow.operators.joins import left_join
 from noticeflow.plans import frontier as f
 from noticeflow.sources.ledger import Ledger, clean_ledger
 from tests.oracle import assert_same, duck
@@ -67,3 +69,18 @@ def test_capture_lag_percentiles_and_odd_rows(spark):
     row = f.notice_capture_lag(requests, records).first()
     assert (row.notices, row.captured, row.captured_before_notice) == (12, 11, 1)
     assert row.p50_lag_days == 5.0 and row.p90_lag_days == 9.0 and row.p99_lag_days == 10.0
+
+
+def test_rows_without_a_key_are_spread(spark):
+    left = spark.range(0, 4000, 1, 4).selectExpr("id", "if(id % 4 = 0, string(id), null) AS url")
+    right = spark.createDataFrame([("0", "a"), ("8", "b")], "url string, found string").hint("merge")
+    joined = left_join(left, right, "url", "id")
+    assert joined.columns == ["url", "id", "found"] and joined.count() == 4000
+    assert {(r.id, r.found) for r in joined.where("found is not null").collect()} == {(0, "a"), (8, "b")}
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.where("url is null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 1000
