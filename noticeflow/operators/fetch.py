@@ -118,6 +118,10 @@ class Transport:
     sleeps = True
     at_once = 1  # URLs that a task fetches at the same time
 
+    def attach(self, frontier: DataFrame) -> DataFrame:
+        """The frontier with whatever else the fetch tasks need to know of each URL.  A crawl asks once, before it cuts its frontier into chunks."""
+        return frontier
+
     def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
         """The frontier laid out over ``partitions`` tasks (0: transport's choice)."""
         return frontier.repartition(partitions, "url") if partitions > 0 else frontier
@@ -159,7 +163,7 @@ class ReplayTransport(Transport):
         self.responses = responses
         self.prior_attempts = prior_attempts
 
-    def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
+    def attach(self, frontier: DataFrame) -> DataFrame:
         served = self.responses.select(
             "url",
             F.col("failing_attempts").alias("_failing"),
@@ -175,6 +179,10 @@ class ReplayTransport(Transport):
             out = out.join(self.prior_attempts.select("url", F.col("prior_attempts").alias("_prior")), "url", "left")
         else:
             out = out.withColumn("_prior", F.lit(0))
+        return out
+
+    def prepare(self, frontier: DataFrame, partitions: int = 0) -> DataFrame:
+        out = frontier if "_failing" in frontier.columns else self.attach(frontier)
         return out.repartition(partitions, "url") if partitions > 0 else out
 
     def worker(self) -> Transport:

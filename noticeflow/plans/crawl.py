@@ -2,7 +2,7 @@
 
 A run takes a URL column, a resume ledger and a transport.  Its frontier is
 the distinct fetchable URLs not yet in the ledger.  It is written once, at the run's
-first start, in chunks by a hash of the URL.  Each chunk then goes through four steps,
+first start, in chunks by a hash of the URL, together with what the transport has to know of each URL.  Each chunk then goes through four steps,
 and a marker after the first and the last says that they are done:
 
 1. fetch its URLs and write the outcomes, bodies included, as Parquet -- the
@@ -46,6 +46,11 @@ CRAWL_REPORT = (
 # Answers that may be gone at the next try: too many requests, and a server or gateway in trouble.
 TEMPORARY_ERRORS = (429, 500, 502, 503, 504)
 
+# A large crawl has larger tasks, not ever more of them, as each takes time of its own.  So it is with chunks if answers come
+# from a table.  Over the network a chunk stays small, as hours of fetching could be lost with a large one.
+MOST_CHUNKS = 10
+MOST_URLS_PER_TASK = 20_000
+
 RESULT_COLUMNS = ("url", "outcome", "attempts", "status", "wait_seconds")
 
 
@@ -150,8 +155,9 @@ def resumable_crawl(
     """Fetch the pending URLs of ``urls`` chunk by chunk (see the module doc).
 
     ``chunks`` fixes the number of chunks; otherwise a chunk holds about
-    ``chunk_urls`` URLs, or four tasks' worth per core if that is more.  Each chunk is
-    fetched by about one task per ``urls_per_task`` URLs.  With
+    ``chunk_urls`` URLs, or four tasks' worth per core if that is more, and a replayed crawl has at most ``MOST_CHUNKS``.  Each chunk is
+    fetched by about one task per ``urls_per_task`` URLs, up to four per core; beyond that, tasks take up to
+    ``MOST_URLS_PER_TASK`` URLs before there are more of them.  With
     ``stop_after_chunks`` the run returns after committing that many chunks
     in this call, as if interrupted.  ``dedupe=False`` fetches a URL once per
     occurrence in ``urls``.
@@ -162,16 +168,21 @@ def resumable_crawl(
         completed = ledger.completed(spark)
         source = urls.select(F.col(url_col).alias("url"))
         frontier_stats(source, completed, "url").write.mode("overwrite").parquet(f"{run_dir}/start_stats")
+        counted = spark.read.parquet(f"{run_dir}/start_stats").first()
+        size = counted.distinct_queued if dedupe else counted.queued
         candidates = fetchable_urls(source, "url")
         if dedupe:
             candidates = candidates.distinct()
         pending = candidates.join(completed, "url", "left_anti")
-        size = pending.count()
-        per_chunk = max(chunk_urls, 4 * urls_per_task * spark.sparkContext.defaultParallelism, 1)
+        full = 4 * spark.sparkContext.defaultParallelism
+        per_chunk = max(chunk_urls, urls_per_task * full, 0 if transport.worker().sleeps else math.ceil(size / MOST_CHUNKS), 1)
         n = chunks or max(1, math.ceil(size / per_chunk))
-        tasks = max(1, math.ceil(size / n / max(1, urls_per_task)))
-        chunked = pending.withColumn("chunk", F.pmod(F.xxhash64("url"), F.lit(n)).cast("int"))
-        chunked.repartition(min(n, 1000), "chunk").write.mode("overwrite").partitionBy("chunk").parquet(f"{run_dir}/frontier")
+        each = math.ceil(size / n)
+        tasks = max(1, min(math.ceil(each / max(1, urls_per_task)), max(full, math.ceil(each / MOST_URLS_PER_TASK))))
+        chunked = transport.attach(pending).withColumn("chunk", F.pmod(F.xxhash64("url"), F.lit(n)).cast("int"))
+        # A chunk's URLs are written by several tasks, so that none holds a whole chunk.
+        part = F.pmod(F.hash("url"), F.lit(math.ceil(each / MOST_URLS_PER_TASK) or 1))
+        chunked.repartition("chunk", part).write.mode("overwrite").partitionBy("chunk").parquet(f"{run_dir}/frontier")
         _write_text(plan, f"{n} {tasks}")
     n, tasks = map(int, _read_text(plan).split())
 
@@ -186,7 +197,7 @@ def resumable_crawl(
         out = f"{run_dir}/results/chunk={i}"
         if not _exists(fetched):
             part = f"{run_dir}/frontier/chunk={i}"
-            frontier = spark.read.schema("url string").parquet(part) if _exists(part) else spark.createDataFrame([], "url string")
+            frontier = spark.read.parquet(part) if _exists(part) else spark.createDataFrame([], "url string")
             fetch(frontier, transport, policy, tasks).write.mode("overwrite").parquet(out)
             _write_text(fetched, "")
         done = spark.read.schema(FETCH_SCHEMA).parquet(out)

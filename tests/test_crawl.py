@@ -134,6 +134,23 @@ def test_a_stop_at_any_step_loses_and_repeats_nothing(spark, tmp_path, monkeypat
     assert sorted(r.url for r in ledger.completed(spark).collect()) == sorted(hosts[:30])
 
 
+def test_recorded_responses_are_joined_once_and_chunks_stay_few(spark, tmp_path, monkeypatch):
+    hosts = [f"http://h/{k}" for k in range(100)]
+    web = spark.createDataFrame([(u, 0, None, 200, "OK", "HTTP/1.1", [], u.encode()) for u in hosts], RESP)
+    joined = []
+
+    class Counted(ReplayTransport):
+        def attach(self, frontier):
+            joined.append(1)
+            return super().attach(frontier)
+
+    monkeypatch.setattr(c, "MOST_CHUNKS", 3)
+    run = c.resumable_crawl(spark, web.select("url"), Ledger(str(tmp_path / "ledger")), Counted(web), str(tmp_path / "run"), str(tmp_path / "archive"),
+                            chunk_urls=1, urls_per_task=1)
+    assert (run.chunks, len(joined)) == (3, 1)
+    assert sorted((r.url, r.outcome, bytes(r.payload)) for r in run.results().collect()) == sorted((u, "archived", u.encode()) for u in hosts)
+
+
 def test_error_pages_are_fetched_again(spark, tmp_path):
     # Pages and earlier captures made up for the test.
     day = dt.datetime(2024, 1, 1)
