@@ -83,7 +83,7 @@ def start_monthly_volume(
     counts = requests.select(request_month("request_date").alias("month")).groupBy("month").agg(
         F.count(F.lit(1)).alias("request_count")
     )
-    return _start(counts, lambda df, bid: table.write(df.coalesce(1), bid), checkpoint, "complete", available_now,
+    return _start(counts, lambda df, bid: table.write(df, bid), checkpoint, "complete", available_now,
                   name)
 
 
@@ -113,7 +113,7 @@ def start_top_reporters(
     )
 
     def write(df: DataFrame, bid: int) -> None:
-        table.write(top_n(df, "request_count", ["reporter_name"], n).coalesce(1), bid)
+        table.write(top_n(df, "request_count", ["reporter_name"], n), bid)
 
     return _start(counts, write, checkpoint, "complete", available_now, name)
 

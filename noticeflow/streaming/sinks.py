@@ -44,7 +44,8 @@ class VersionedTable:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+        """Write a version as one file.  Only its rows are brought together; ``coalesce(1)`` would have one task do all the work before them, the stream's state included."""
+        df.repartition(1).write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Newest complete version (older than ``before`` if given); empty if none."""
@@ -58,7 +59,7 @@ class VersionedTable:
         prev = self.read(batch.sparkSession, before=batch_id)
         both = prev.select(*keys, *count_cols).unionByName(batch.select(*keys, *count_cols))
         merged = both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in count_cols])
-        self.write(merged.coalesce(1), batch_id)
+        self.write(merged, batch_id)
 
 
 class BatchAppendTable:
