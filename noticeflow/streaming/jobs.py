@@ -17,14 +17,10 @@ store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -126,55 +122,6 @@ def top_reporters_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ platform share
 
-_TRIPLES = StructType(
-    [
-        StructField("request_id", LongType()),
-        StructField("month", TimestampNTZType()),
-        StructField("category", StringType()),
-    ]
-)
-_PAIR_STATE = StructType(
-    [StructField("months", StringType()), StructField("categories", StringType())]
-)
-_NULL = "\u0000"
-
-
-def _new_cells(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the (month, category) cells a request joins for the first time.
-
-    State per request id: the months of its request rows and the categories
-    of its domain rows seen so far (null month kept as a marker).  A cell is
-    new when either side brings a value not seen before.
-    """
-    (request_id,) = key
-    if state.exists:
-        months_s, cats_s = state.get
-        months = set(months_s.split("\n")) if months_s else set()
-        cats = set(cats_s.split("\n")) if cats_s else set()
-    else:
-        months, cats = set(), set()
-    new_months, new_cats = set(), set()
-    for pdf in pdfs:
-        for side, month, cat in zip(pdf["side"], pdf["month_text"], pdf["category"]):
-            if side == "r":
-                m = _NULL if month is None or pd.isna(month) else month
-                if m not in months:
-                    new_months.add(m)
-            elif cat not in cats:
-                new_cats.add(cat)
-    cells = [(m, c) for m in new_months for c in cats | new_cats] + [(m, c) for m in months for c in new_cats]
-    months |= new_months
-    cats |= new_cats
-    state.update(("\n".join(sorted(months)), "\n".join(sorted(cats))))
-    if cells:
-        yield pd.DataFrame(
-            {
-                "request_id": [request_id] * len(cells),
-                "month": pd.to_datetime([None if m == _NULL else m for m, _ in cells]),
-                "category": [c for _, c in cells],
-            }
-        )
-
 
 def start_platform_share(
     requests: DataFrame, domains: DataFrame, checkpoint: str, out: str, available_now: bool = False,
@@ -182,39 +129,27 @@ def start_platform_share(
 ) -> StreamingQuery:
     """Monthly category shares over two streams that may arrive in any order.
 
-    Both streams are keyed by request id and merged into one stateful
-    operator (``applyInPandasWithState``) that emits each distinct
-    (request, month, category) cell once, whichever side arrives last.  The
-    sink adds the new cells' counts per (month, category) to a versioned
-    table; shares are computed from it on read.
+    Both streams meet in one streaming aggregation on the request id, whose state is the months and the categories seen for
+    each request.  So repeated rows change nothing, and it doesn't matter which side arrives last.  It runs in complete mode: each
+    batch counts the (month, category) cells of all requests and writes them as a new version of the small result, from which
+    shares are computed on read.
     """
-    ship_package(requests.sparkSession)
     table = VersionedTable(out, CELL_COUNTS)
-    month_text = F.concat(request_month("request_date").cast("date").cast("string"), F.lit(" 00:00:00"))
-    r = requests.select(
-        F.col("request_id").cast("long").alias("request_id"),
-        F.lit("r").alias("side"),
-        month_text.alias("month_text"),
-        F.lit(None).cast("string").alias("category"),
-    )
-    d = domains.where(F.col("request_id").isNotNull()).select(
-        F.col("request_id").cast("long").alias("request_id"),
-        F.lit("d").alias("side"),
-        F.lit(None).cast("string").alias("month_text"),
-        categorize("domain").alias("category"),
-    )
-    cells = (
-        r.unionByName(d)
+    # In a struct, as a set would leave out a null month.
+    r = requests.select(F.col("request_id").cast("long").alias("request_id"), F.struct(request_month("request_date").alias("month")).alias("month"))
+    d = domains.select(F.col("request_id").cast("long").alias("request_id"), categorize("domain").alias("category"))
+    seen = (
+        r.unionByName(d, allowMissingColumns=True)
         .where(F.col("request_id").isNotNull())
         .groupBy("request_id")
-        .applyInPandasWithState(_new_cells, _TRIPLES, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+        .agg(F.collect_set("month").alias("months"), F.collect_set("category").alias("categories"))
     )
 
     def write(df: DataFrame, bid: int) -> None:
-        counts = df.groupBy("month", "category").agg(F.count(F.lit(1)).alias("request_count"))
-        table.merge_counts(counts, bid, ["month", "category"], ["request_count"])
+        cells = df.select(F.explode("months").alias("m"), "categories").select("m.month", F.explode("categories").alias("category"))
+        table.write(cells.groupBy("month", "category").agg(F.count(F.lit(1)).alias("request_count")), bid)
 
-    return _start(cells, write, checkpoint, "append", available_now, name)
+    return _start(seen, write, checkpoint, "complete", available_now, name)
 
 
 def platform_share_result(spark: SparkSession, out: str) -> DataFrame:
