@@ -19,7 +19,7 @@ are chosen by a hash of the key, so a rerun makes the same split.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer, VectorAssembler
@@ -31,6 +31,7 @@ from noticeflow.functions.categories import DEFAULT_LABEL, NULL_LABEL, categoriz
 from noticeflow.operators.joins import join_domains_requests
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL, request_months
 from noticeflow.plans.volume import REQUEST_MONTH_SQL
+from noticeflow.session import fresh_dir
 from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
 
 COUNTERS = ("urls_removed", "urls_not_indexed", "urls_no_action", "urls_pending")
@@ -198,6 +199,16 @@ def request_features(requests: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
+def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """The fitted model without the summary of its training.
+
+    The summary of a two-class model holds on to the session, which can't be sent to tasks once any table was observed in it.
+    """
+    path = fresh_dir(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def abuser_flag_model(
     requests: DataFrame,
     domains: DataFrame,
@@ -229,7 +240,7 @@ def abuser_flag_model(
             LogisticRegression(maxIter=max_iter, regParam=reg_param),
         ]
     )
-    model = pipeline.fit(train)
+    model = _without_summary(requests.sparkSession, pipeline.fit(train))
     scored = model.transform(labelled)
     return scored.select(
         "request_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from noticeflow.functions.categories import DEFAULT_LABEL
@@ -63,6 +64,21 @@ def test_abuser_model_learns_a_sender_signal(spark):
     assert scored.where(F.col("abuse_score").isNull()).count() == 0
 
 
+def test_abuser_model_scores_in_a_session_that_observed_a_table(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get["n"] == 3
+    # Made-up requests for the test.
+    requests = spark.createDataFrame(
+        [(i, f"Sender {i % 2}", "Owner", 1, 0, 0, 0, i % 2 == 0) for i in range(20)],
+        "request_id long, reporter_name string, owner_name string, urls_removed long, urls_not_indexed long, "
+        "urls_no_action long, urls_pending long, from_abuser boolean",
+    )
+    domains = spark.createDataFrame([(1, "a.example")], "request_id long, domain string")
+    scored = m.abuser_flag_model(requests, domains, num_features=1 << 8, max_iter=5)
+    assert scored.where(F.col("abuse_score").between(0, 1)).count() == 20
+
+
 def test_abuser_model_scores_every_row_of_odd_tables(spark, odd):
     scored = m.run_abuser_flag_model(spark, odd)
     n = spark.read.parquet(f"{odd}/takedown_requests.parquet").count()
