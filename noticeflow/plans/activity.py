@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.functions.dates import epoch_seconds, parse_strict_ts, request_month
-from noticeflow.operators.joins import join_domains_requests
+from noticeflow.operators.joins import join_in_small_tasks
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL, domain_categories
 from noticeflow.plans.volume import REQUEST_MONTH_SQL
 from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
@@ -35,7 +35,7 @@ def takedown_campaigns(requests: DataFrame, domains: DataFrame, gap_days: float
     sent = requests.select("request_id", "reporter_name", parse_strict_ts("request_date").alias("time")).where("reporter_name is not null and time is not null")
     aimed = domains.select("request_id", "domain").where("domain <> ''")
     notices = (
-        join_domains_requests(aimed, sent)
+        join_in_small_tasks(aimed, sent)
         .groupBy("request_id", *pair, F.floor(epoch_seconds("time") / gap).alias("slot"))
         .agg(F.min("time").alias("first"), F.max("time").alias("last"))
     )
@@ -84,7 +84,7 @@ def takedown_cube(requests: DataFrame, domains: DataFrame) -> DataFrame:
     counts are shuffled.
     """
     dated = requests.select("request_id", "reporter_name", F.year(request_month("request_date")).alias("year"))
-    pairs = join_domains_requests(domain_categories(domains), dated)
+    pairs = join_in_small_tasks(domain_categories(domains), dated)
     counts = _distinct_per_level(pairs, "request_id", "request_count").withColumn("domain_count", F.lit(0).cast("bigint"))
     named = _distinct_per_level(pairs, "domain", "domain_count").withColumn("request_count", F.lit(0).cast("bigint"))
     return counts.unionByName(named).groupBy("level", *CUBE_COLUMNS).agg(
