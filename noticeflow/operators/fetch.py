@@ -54,6 +54,7 @@ from pyspark.sql.types import (
 )
 
 from noticeflow.functions.urls import url_host
+from noticeflow.operators.rows import batch_rows
 
 HEADERS_TYPE = ArrayType(StructType([StructField("name", StringType()), StructField("value", StringType())]))
 FETCH_SCHEMA = StructType(
@@ -336,7 +337,7 @@ def fetch(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         session = worker.open()
         rows, size = [], 0
-        for out in fetch_rows(worker, session, (row for batch in batches for row in batch.to_pylist()), policy):
+        for out in fetch_rows(worker, session, (row for batch in batches for row in batch_rows(batch)), policy):
             rows.append(out)
             size += len(out[9] or b"")
             if size >= MAX_OUTPUT_BATCH_BYTES:

@@ -42,12 +42,14 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
 )
 
+from noticeflow.operators.rows import batch_rows
+
 HEADER = pa.struct([("name", pa.string()), ("value", pa.string())])
 RECORD_FIELDS = [
     ("warc_file", pa.string()),
@@ -338,7 +340,9 @@ def record_bytes(row: dict) -> bytes:
             headers.append(("Content-Length", ""))
         headers = [(n, str(len(block)) if n.lower() == "content-length" else v) for n, v in headers]
     else:
-        when = row.get("warc_date") or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        when = row.get("warc_date") or dt.datetime.now(dt.timezone.utc)
+        if isinstance(when, dt.datetime) and when.tzinfo:
+            when = when.astimezone(dt.timezone.utc)
         headers = [
             ("WARC-Type", rtype),
             ("WARC-Record-ID", row.get("record_id") or f"<urn:uuid:{uuid.uuid4()}>"),
@@ -358,7 +362,7 @@ class ShardsWritten(WriterCommitMessage):
     moves: list
 
 
-class WarcWriter(DataSourceWriter):
+class WarcWriter(DataSourceArrowWriter):
     def __init__(self, options: dict, overwrite: bool):
         if overwrite:
             raise ValueError("warc archives are append-only; use mode('append')")
@@ -383,8 +387,7 @@ class WarcWriter(DataSourceWriter):
         streams: dict[str, tuple] = {}
         moves = []
         try:
-            for row in iterator:
-                data = row.asDict(recursive=True)
+            for data in (row for batch in iterator for row in batch_rows(batch)):
                 if self.file_column:
                     final = str(data[self.file_column])
                     gz = final.endswith(".gz") if self.compress is None else self.compress
