@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.functions.dates import epoch_seconds, parse_strict_ts, request_month
-from noticeflow.operators.joins import join_in_small_tasks
+from noticeflow.operators.joins import join_in_small_tasks, small_tasks
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL, domain_categories
 from noticeflow.plans.volume import REQUEST_MONTH_SQL
 from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
@@ -66,9 +66,14 @@ def _levels(columns: tuple[str, ...], schema) -> Column:
     ])
 
 
-def _distinct_per_level(pairs: DataFrame, counted: str, out: str) -> DataFrame:
-    """Distinct non-null values of ``counted`` for every combination of values at every level."""
+def _distinct_per_level(pairs: DataFrame, counted: str, out: str, tasks: int = 0) -> DataFrame:
+    """Distinct non-null values of ``counted`` for every combination of values at every level.
+
+    With ``tasks``, each value is brought to one of so many tasks, repeated rows left out, before it is set in every level.
+    """
     rows = pairs.select(counted, *CUBE_COLUMNS).distinct()
+    if tasks:
+        rows = rows.where(F.col(counted).isNotNull()).repartition(tasks, counted)
     rows = rows.select(counted, F.inline(_levels(CUBE_COLUMNS, rows.schema))).distinct()
     return rows.groupBy("level", *CUBE_COLUMNS).agg(F.count(counted).alias(out))
 
@@ -80,13 +85,13 @@ def takedown_cube(requests: DataFrame, domains: DataFrame) -> DataFrame:
     null.  A null year or reporter is a group like any other.  A request that touches several categories counts once in each
     and once in every total above them.
 
-    Distinct values are found level by level before anything is counted.  For requests that happens where the join left them, so that only
-    counts are shuffled.
+    Distinct values are found level by level before anything is counted.  For requests that happens where the join left them, and for domains
+    in tasks of a bounded number of rows, so that only counts are shuffled after that.
     """
     dated = requests.select("request_id", "reporter_name", F.year(request_month("request_date")).alias("year"))
     pairs = join_in_small_tasks(domain_categories(domains), dated)
     counts = _distinct_per_level(pairs, "request_id", "request_count").withColumn("domain_count", F.lit(0).cast("bigint"))
-    named = _distinct_per_level(pairs, "domain", "domain_count").withColumn("request_count", F.lit(0).cast("bigint"))
+    named = _distinct_per_level(pairs, "domain", "domain_count", small_tasks(domains)).withColumn("request_count", F.lit(0).cast("bigint"))
     return counts.unionByName(named).groupBy("level", *CUBE_COLUMNS).agg(
         F.sum("request_count").alias("request_count"), F.sum("domain_count").alias("domain_count"))
 

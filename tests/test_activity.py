@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -60,3 +61,9 @@ def test_a_null_group_is_not_a_subtotal(spark):
     assert found["year", None, None, None] == (1, 0) and found["year", 2021, None, None] == (1, 2)
     assert found["reporter_name", None, None, None] == (1, 2)
     assert found["category", None, "P2P/Torrent", None] == (1, 1) and found["category", None, "Unknown", None] == (1, 0)
+
+
+def test_only_counts_are_shuffled_after_rows_are_set_in_every_level(spark, capsys):
+    activity.takedown_cube(*_tables(spark, [(1, "2021-01-01T00:00:00Z", "R", "a")])).explain()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert keys and not [k for k in keys if "level#" in k and ("domain#" in k or "request_id#" in k)]
