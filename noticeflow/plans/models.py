@@ -19,8 +19,8 @@ are chosen by a hash of the key, so a rerun makes the same split.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,7 +31,7 @@ from noticeflow.functions.categories import DEFAULT_LABEL, NULL_LABEL, categoriz
 from noticeflow.operators.joins import join_domains_requests
 from noticeflow.plans.targeting import DOMAIN_CATEGORY_SQL, request_months
 from noticeflow.plans.volume import REQUEST_MONTH_SQL
-from noticeflow.session import fresh_dir
+from noticeflow.session import fresh_dir, written
 from noticeflow.sources.tables import DOMAINS, REQUESTS, read_table
 
 COUNTERS = ("urls_removed", "urls_not_indexed", "urls_no_action", "urls_pending")
@@ -199,14 +199,27 @@ def request_features(requests: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
-def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
     """The fitted model without the summary of its training.
 
     The summary of a two-class model holds on to the session, which can't be sent to tasks once any table was observed in it.
     """
     path = fresh_dir(spark, "model")
     model.save(path)
-    return PipelineModel.load(path)
+    return LogisticRegressionModel.load(path)
+
+
+def feature_vectors(features: DataFrame, num_features: int) -> DataFrame:
+    """``features`` with all its inputs to the model in one vector, written once for training and scoring.
+
+    The assembled column describes each of its hundreds of thousands of entries in its metadata, which Spark would send to
+    tasks again in every step of the training.  So the metadata is dropped, and the written rows have no plan that holds it.
+    """
+    numeric = [f"log_{c}" for c in COUNTERS] + [c for c in features.columns if c.startswith("domains_")] + ["domain_rows"]
+    hashed = FeatureHasher(inputCols=["reporter_key", "owner_key"], outputCol="names", numFeatures=num_features).transform(features)
+    numbers = VectorAssembler(inputCols=numeric, outputCol="numbers").transform(hashed)
+    vectors = VectorAssembler(inputCols=["names", "numbers"], outputCol="features").transform(numbers).withMetadata("features", {})
+    return written(features.sparkSession, vectors.drop("reporter_key", "owner_key", "names", "numbers", *numeric), "feature-vectors")
 
 
 def abuser_flag_model(
@@ -225,22 +238,13 @@ def abuser_flag_model(
     the stored flag, ``abuse_score`` (probability of the flag) and
     ``held_out`` (whether the row was kept out of training).
     """
-    features = request_features(requests, domains)
-    cat_cols = [c for c in features.columns if c.startswith("domains_")]
-    numeric = [f"log_{c}" for c in COUNTERS] + cat_cols + ["domain_rows"]
-    labelled = features.withColumn("held_out", F.coalesce(held_out("request_id", holdout_percent), F.lit(False)))
+    labelled = feature_vectors(request_features(requests, domains), num_features).withColumn(
+        "held_out", F.coalesce(held_out("request_id", holdout_percent), F.lit(False))
+    )
     train = labelled.where(F.col("from_abuser").isNotNull() & ~F.col("held_out")).withColumn(
         "label", F.col("from_abuser").cast("double")
     )
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=["reporter_key", "owner_key"], outputCol="names", numFeatures=num_features),
-            VectorAssembler(inputCols=numeric, outputCol="numbers"),
-            VectorAssembler(inputCols=["names", "numbers"], outputCol="features"),
-            LogisticRegression(maxIter=max_iter, regParam=reg_param),
-        ]
-    )
-    model = _without_summary(requests.sparkSession, pipeline.fit(train))
+    model = _without_summary(requests.sparkSession, LogisticRegression(maxIter=max_iter, regParam=reg_param).fit(train))
     scored = model.transform(labelled)
     return scored.select(
         "request_id",

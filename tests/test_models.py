@@ -112,3 +112,10 @@ def test_drift_counts_confident_learned_labels(spark):
     learned = spark.createDataFrame([("a.example", 0.9), ("c.example", 0.2)], "domain string, confidence double")
     rows = [tuple(r) for r in m.domain_category_drift(requests, domains, learned).collect()]
     assert [r[1:] for r in rows] == [(2, 1, 1, 0.5), (1, 1, 0, 1.0)]
+
+
+def test_feature_vectors_carry_no_description_of_each_entry(spark, sf001):
+    requests, domains = (read_table(spark, sf001, name) for name in (REQUESTS, DOMAINS))
+    vectors = m.feature_vectors(m.request_features(requests, domains), 1 << 10)
+    assert len(vectors.schema.json()) < 5_000
+    assert vectors.count() == requests.count() and vectors.first().features.size > 1 << 10
