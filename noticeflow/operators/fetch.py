@@ -34,13 +34,14 @@ import datetime as dt
 import queue
 import threading
 import time
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -54,7 +55,9 @@ from pyspark.sql.types import (
 )
 
 from noticeflow.functions.urls import url_host
+from noticeflow.operators.joins import small_tasks
 from noticeflow.operators.rows import batch_rows
+from noticeflow.session import fresh_dir
 
 HEADERS_TYPE = ArrayType(StructType([StructField("name", StringType()), StructField("value", StringType())]))
 FETCH_SCHEMA = StructType(
@@ -153,6 +156,21 @@ class _ReplayWorker(Transport):
                         bytes(row.get("_payload") or b""))
 
 
+def stored_by_url(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """Recorded responses, written once in buckets by URL, for transports that answer several crawls.
+
+    Each crawl then reads them where they lie, instead of sending all of them between tasks again.  Rows without a URL answer nothing and are left out.
+    """
+    # With fewer buckets than Spark has tasks in a shuffle, it would deal the rows out anew.
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), small_tasks(responses))
+    table = f"responses_{uuid.uuid4().hex}"
+    dealt = responses.where(F.col("url").isNotNull()).repartition(buckets, "url")
+    dealt.write.bucketBy(buckets, "url").option("path", fresh_dir(spark, "responses")).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name; the files stay, as they have a path of their own
+    return stored
+
+
 class ReplayTransport(Transport):
     """Answers from recorded responses; see the module doc.
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, attempt_log, fetch
+from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, attempt_log, fetch, stored_by_url
 from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, LATEST_CAPTURE_PER_URL_SQL, fetchable_urls, frontier_stats, latest_capture_per_url
 from noticeflow.session import fresh_dir
 from noticeflow.shipping import ship_package
@@ -247,6 +247,7 @@ def crawl_until_settled(
     and at most ``max_rounds`` of them.
     """
     rounds: DataFrame | None = None
+    responses = stored_by_url(spark, responses)
     for r in range(1, max_rounds + 1):
         history = None
         if rounds is not None:

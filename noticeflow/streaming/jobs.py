@@ -210,7 +210,8 @@ def start_crawl_frontier(
 
     Each micro-batch is one resumable crawl run (its folder named by batch
     id, so a replayed batch resumes its own run) over the batch's fetchable
-    URLs minus those handled by earlier batches.
+    URLs minus those handled by earlier batches.  Recorded responses that are to answer
+    all batches are best stored by URL first (:func:`~noticeflow.operators.fetch.stored_by_url`).
     """
     handled = BatchAppendTable(f"{work_dir}/handled", StructType([StructField("url", StringType())]))
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from noticeflow.operators.fetch import ReplayTransport, RetryPolicy
+from noticeflow.operators.fetch import ReplayTransport, RetryPolicy, stored_by_url
 from noticeflow.plans import crawl as c
 from noticeflow.plans.frontier import latest_capture_per_url
 from noticeflow.sources.ledger import Ledger
@@ -201,3 +201,21 @@ def test_write_warc_archive_round_trip(spark, sf001):
     want = {(r.url, r.status, r.protocol, bytes(r.payload), tuple(h.name for h in r.headers)) for r in src.collect()}
     got = {(r.url, r.status, r.protocol, bytes(r.payload), tuple(r.header_names)) for r in back.collect()}
     assert got == want and back.count() == src.count()
+
+
+def test_stored_responses_stay_in_place_when_a_crawl_asks(spark, capsys):
+    # Recorded answers made up for the test.
+    rows = [("http://a/1", 200, b"one"), ("http://a/1", 404, b"two"), ("http://b/2", 200, b"x"), (None, 200, b"no address")]
+    recorded = spark.createDataFrame([(url, 0, None, status, "OK", "HTTP/1.1", [], body) for url, status, body in rows], RESP)
+    frontier = spark.createDataFrame([("http://a/1",), ("http://c/3",)], "url string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = stored_by_url(spark, recorded)
+        asked = ReplayTransport(stored).attach(frontier)
+        asked.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1  # of the frontier
+        assert sorted((r.url, r._status or 0) for r in asked.collect()) == [("http://a/1", 200), ("http://a/1", 404), ("http://c/3", 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert stored.count() == 3 and stored.columns == recorded.columns
