@@ -13,6 +13,7 @@ import numpy as np
 
 ROUNDS = 8
 MIN_COUNT = 4  # of a pair that is worth a rule
+TABLE_SIZE = 1 << 22  # pairs of symbols looked up in a table
 MAX_EXPANSION = 256  # ids that one rule may stand for, which bounds the table of expansions
 
 
@@ -31,13 +32,22 @@ class Grammar(NamedTuple):
 
 def _apply(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
     """Replace each of ``pairs``, packed and sorted, by the symbol ``base`` plus its index."""
+    first, second = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
     opens, closes = np.zeros(base + 1, dtype=bool), np.zeros(base + 1, dtype=bool)
-    opens[pairs >> np.uint64(32)] = True
-    closes[pairs & np.uint64(0xFFFFFFFF)] = True
+    opens[first] = closes[second] = True
     at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-    found = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    rule = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
-    hit = pairs[rule] == found
+    # A table by both symbols, each numbered among those of its side, is faster than a search, but only while it is small.
+    row, column = np.cumsum(opens, dtype=np.int32) - 1, np.cumsum(closes, dtype=np.int32) - 1
+    width = int(column[-1]) + 1
+    if (int(row[-1]) + 1) * width <= TABLE_SIZE:
+        table = np.full((int(row[-1]) + 1) * width, -1, dtype=np.int32)
+        table[row[first] * width + column[second]] = np.arange(len(pairs))
+        rule = table[row[symbols[at]] * width + column[symbols[at + 1]]]
+        hit = rule >= 0
+    else:
+        found = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        rule = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
+        hit = pairs[rule] == found
     at, rule = at[hit], rule[hit]
     # Of pairs that overlap, every second one is replaced.
     starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))

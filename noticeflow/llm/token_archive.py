@@ -52,12 +52,20 @@ class Encoder:
         self.by_word = told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         self.opens_word = np.zeros(self.size, dtype=bool)
         self.opens_word[[k for token, k in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
-        self._forget()
-
-    def _forget(self) -> None:
-        """Words encoded so far; word k has ``sizes[k]`` ids from ``starts[k]`` on."""
+        # Words encoded so far; word k has ``sizes[k]`` ids from ``starts[k]`` on, and ``again[k]`` tells whether it was wanted later, too.
         self.known: dict[str, int] = {}
         self.sizes, self.starts, self.flat = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint32)
+        self.again = np.zeros(0, dtype=bool)
+
+    def _forget(self) -> None:
+        """Keep only words that came again, or none if that would free too little."""
+        kept = np.flatnonzero(self.again)
+        kept = kept if len(kept) <= KNOWN_WORDS // 2 else kept[:0]
+        words, sizes = list(self.known), self.sizes[kept]
+        self.known = {words[k]: place for place, k in enumerate(kept.tolist())}
+        starts = np.cumsum(sizes) - sizes
+        self.flat = self.flat[np.arange(int(sizes.sum())) + np.repeat(self.starts[kept] - starts, sizes)]
+        self.sizes, self.starts, self.again = sizes, starts, np.zeros(len(kept), dtype=bool)
 
     def _encode(self, texts: list[str]) -> Iterator[list[int]]:
         for k in range(0, len(texts), ENCODED_AT_ONCE):
@@ -69,9 +77,9 @@ class Encoder:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self._forget()
-            new = words
+            new = [w for w in words if w not in self.known]
         # Words with white space at an edge are encoded alone, as it would join the space between words.
-        alone = pc.match_substring_regex(pa.array(new, pa.string()), _EDGE_SPACE).to_pylist()
+        alone = pc.match_substring_regex(pa.array(new, pa.string()), _EDGE_SPACE).to_numpy(zero_copy_only=False).tolist()
         new = [w for w, x in zip(new, alone) if not x] + [w for w, x in zip(new, alone) if x]
         joined = len(new) - sum(alone)
         ids = [np.array(x, dtype=np.uint32) for x in self._encode([" " + " ".join(new[k : min(joined, k + JOINED_WORDS)]) for k in range(0, joined, JOINED_WORDS)])]
@@ -81,8 +89,12 @@ class Encoder:
         ids, sizes = np.concatenate([ids, *rest]), np.append(sizes, [len(x) for x in rest]).astype(np.int64)
         self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
         self.sizes, self.flat = np.append(self.sizes, sizes), np.append(self.flat, ids)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        before = len(self.known)
+        self.known.update(zip(new, range(before, before + len(new))))
+        at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        self.again = np.append(self.again, np.zeros(len(new), dtype=bool))
+        self.again[at[at < before]] = True
+        return at
 
     def texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, closed by the end id."""
@@ -98,7 +110,7 @@ class Encoder:
         first, words = parts.offsets.to_numpy(), parts.flatten().dictionary_encode()
         first = first - first[0]
         opening = self._encode(parts.flatten().take(pa.array(first[:-1])).to_pylist())
-        at = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        at = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]  # made so, the list takes a tenth of to_pylist's time
         n = self.sizes[at]
         ends = np.append(0, np.cumsum(n))
         flat = self.flat[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], n)]
@@ -108,6 +120,18 @@ class Encoder:
         return found
 
 
+_encoders: dict[tuple[int, int], Encoder] = {}
+
+
+def _encoder(tokenizer: str, end: int) -> Encoder:
+    """The encoder of a Python worker, which keeps the words it knows from task to task."""
+    key = (hash(tokenizer), end)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(tokenizer, end)
+    return _encoders[key]
+
+
 def file_bytes(doc_ids: list[int | None], documents: list[np.ndarray], base: int) -> bytes:
     """The content of a file of ``documents``, arrays of ids below ``base``; those without a ``doc_id`` come first."""
     grammar = compress(np.concatenate(documents), base)
@@ -164,7 +188,7 @@ def _write(tokenizer: str, end: int, folder: str, file_tokens: int) -> Callable[
         from pyspark import TaskContext
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        encoder, number, ids, documents, size = Encoder(tokenizer, end), 0, [], [], 0
+        encoder, number, ids, documents, size = _encoder(tokenizer, end), 0, [], [], 0
         files, where = filesystem(folder)
         files.create_dir(where)
 

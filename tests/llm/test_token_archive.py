@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from noticeflow.llm import grammar, token_archive
 from noticeflow.llm.grammar import compress, expand
 from noticeflow.llm.token_archive import Encoder, TokenFile, read_token_files, write_token_files
 from noticeflow.session import fresh_dir
@@ -74,3 +75,21 @@ def test_files_read_back_in_order(spark, tokenizer_text, plain):
     every = file.ids(0, len(file.doc_ids))
     assert all(file.ids(k, k + 1)[0].tolist() == ids.tolist() for k, ids in enumerate(every))
     assert read_token_files(spark, write_token_files(spark, frame.limit(0), fresh_dir(spark, "tokens"), tokenizer_text)).count() == 0
+
+
+def test_pairs_are_replaced_alike_with_and_without_a_table(monkeypatch):
+    ids = np.random.default_rng(19).zipf(1.5, 50_000) % 300
+    quick = compress(ids, 300)
+    monkeypatch.setattr(grammar, "TABLE_SIZE", 0)
+    slow = compress(ids, 300)
+    assert len(quick.rules) > 100 and all(np.array_equal(a, b) for a, b in zip(quick, slow))
+    assert np.array_equal(expand(quick), ids)
+
+
+def test_words_that_come_again_stay_known(tokenizer_text, plain, monkeypatch):
+    monkeypatch.setattr(token_archive, "KNOWN_WORDS", 40)
+    encoder = Encoder(tokenizer_text, 0)
+    for k in range(30):
+        text = "the river ran " + " ".join(f"w{k}x{j}" for j in range(9))
+        assert encoder.texts(pa.array([text]))[0].tolist() == plain(text)
+        assert len(encoder.known) <= 40 and (not k or "river" in encoder.known)
