@@ -28,33 +28,30 @@ def takedown_campaigns(requests: DataFrame, domains: DataFrame, gap_days: float
     request_count``; repeated rows change nothing.
 
     Time is cut into slots as long as the gap.  Notices in one slot always belong together, so only slots have to be put in
-    order, and a pair of names has no more of them than its years hold, however many notices it has.
+    order, and a pair of names has no more of them than its years hold, however many notices it has.  Requests are counted per slot
+    where the join left them, so that only these counts are shuffled after it.
     """
     gap = max(1, int(gap_days * 86400))
+    slot_of = lambda time: F.floor(epoch_seconds(time) / gap)
     pair = ["reporter_name", "domain"]
     sent = requests.select("request_id", "reporter_name", parse_strict_ts("request_date").alias("time")).where("reporter_name is not null and time is not null")
-    aimed = domains.select("request_id", "domain").where("domain <> ''")
-    notices = (
-        join_in_small_tasks(aimed, sent)
-        .groupBy("request_id", *pair, F.floor(epoch_seconds("time") / gap).alias("slot"))
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    )
-    in_order = Window.partitionBy(*pair).orderBy("slot")
-    pause = epoch_seconds("first") - epoch_seconds(F.lag("last").over(in_order))
+    notices = join_in_small_tasks(domains.select("request_id", "domain"), sent).where("domain <> ''").withColumn("slot", slot_of("time"))
+    # A request may lie in several slots, if exported with several dates, or come again in one.  ``earlier`` is the slot of its notice before.
+    of_request = Window.partitionBy("request_id", *pair).orderBy("slot")
     slots = (
-        notices.groupBy(*pair, "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("begins", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
-        .select(*pair, "slot", F.last("begins", ignorenulls=True).over(in_order).alias("first_request"))
-    )
-    # A request exported with several dates may lie in several slots of a campaign, but counts once.
-    return (
-        notices.join(slots, [*pair, "slot"])
-        .groupBy("request_id", *pair, "first_request")
-        .agg(F.max("last").alias("last"))
-        .groupBy(*pair, "first_request")
-        .agg(F.max("last").alias("last_request"), F.count("*").alias("request_count"))
+        notices.withColumn("earlier", F.lag("slot").over(of_request))
+        .groupBy(*pair, "slot", "earlier")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("notices"))
     )
+    in_order = Window.partitionBy(*pair).orderBy("slot")
+    opens = F.min("first").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    pause = epoch_seconds(opens) - epoch_seconds(F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
+    campaigns = slots.withColumn("begins", F.when(F.coalesce(pause > gap, F.lit(True)), opens)).withColumn(
+        "first_request", F.last("begins", ignorenulls=True).over(in_order))
+    # Only the first notice of a request in a campaign counts.
+    counts = F.coalesce(F.col("earlier") < slot_of("first_request"), F.lit(True))
+    return campaigns.groupBy(*pair, "first_request").agg(
+        F.max("last").alias("last_request"), F.sum(F.when(counts, F.col("notices")).otherwise(0)).alias("request_count"))
 
 
 def _levels(columns: tuple[str, ...], schema) -> Column:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from noticeflow.operators import joins
 from noticeflow.plans import activity
 from tests.oracle import assert_same, duck
 
@@ -54,6 +55,27 @@ def test_a_campaign_breaks_just_after_the_gap(spark, zone):
     }
 
 
+@pytest.mark.parametrize("rows_per_task", [joins.ROWS_PER_TASK, 2])
+def test_a_request_counts_once_in_each_of_its_campaigns(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
+    # Exports made up for the test: request 1 came with five dates, and its rows are repeated.
+    dates = ["2021-01-01T00:00:00Z", "2021-01-02T00:00:00Z", "2021-01-25T00:00:00Z", "2021-02-20T00:00:00Z", "2021-06-01T00:00:00Z"]
+    notices = [(1, date, "R", "a") for date in dates] + [(2, "2021-02-25T00:00:00Z", "R", "a"), (None, dates[0], "R", "a"), (3, dates[0], "R", None)]
+    requests, domains = _tables(spark, notices)
+    found = {tuple(r) for r in activity.takedown_campaigns(requests.union(requests), domains.union(domains)).collect()}
+    at = dt.datetime.fromisoformat
+    assert found == {("R", "a", at("2021-01-01"), at("2021-02-25"), 2), ("R", "a", at("2021-06-01"), at("2021-06-01"), 1)}
+
+
+def test_requests_are_shuffled_only_to_find_their_domains(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    notices = [(1, "2021-01-01T00:00:00Z", "R", "a"), (2, "2021-01-01T00:00:00Z", "R", "a")]
+    activity.takedown_campaigns(*_tables(spark, notices)).explain()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert len([k for k in keys if k.startswith("request_id#") and "domain#" not in k]) == 2
+    assert not [k for k in keys if "request_id#" in k and "reporter_name#" in k]
+
+
 def test_a_null_group_is_not_a_subtotal(spark):
     notices = [(1, "2021-01-01T00:00:00Z", None, "a"), (1, "2021-01-01T00:00:00Z", None, "x.torrent"), (2, "bad", "R", None)]
     found = {(r.level, r.year, r.category, r.reporter_name): (r.request_count, r.domain_count) for r in activity.takedown_cube(*_tables(spark, notices)).collect()}
