@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from noticeflow.operators.fetch import FETCH_SCHEMA, ReplayTransport, RetryPolicy, Transport, attempt_log, fetch, stored_by_url
-from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, LATEST_CAPTURE_PER_URL_SQL, fetchable_urls, frontier_stats, latest_capture_per_url
-from noticeflow.session import fresh_dir
+from noticeflow.plans.frontier import CLEAN_LEDGER_SQL, LATEST_CAPTURE_PER_URL_SQL, fetchable_urls, frontier_stats, latest_capture_per_url, marked_urls, pending_urls
+from noticeflow.session import fresh_dir, written
 from noticeflow.shipping import ship_package
 from noticeflow.sources.ledger import Ledger, clean_ledger
 from noticeflow.sources.tables import LEDGER, REQUESTS, RESPONSES, WARC_RECORDS, read_table
@@ -167,13 +167,12 @@ def resumable_crawl(
     if not _exists(plan):
         completed = ledger.completed(spark)
         source = urls.select(F.col(url_col).alias("url"))
-        frontier_stats(source, completed, "url").write.mode("overwrite").parquet(f"{run_dir}/start_stats")
+        # Written first, as URLs can only be dealt to chunks once they are counted, and neither should go through input and ledger again.
+        marked = written(spark, marked_urls(source, completed, "url"), "crawl-urls")
+        frontier_stats(marked).write.mode("overwrite").parquet(f"{run_dir}/start_stats")
         counted = spark.read.parquet(f"{run_dir}/start_stats").first()
         size = counted.distinct_queued if dedupe else counted.queued
-        candidates = fetchable_urls(source, "url")
-        if dedupe:
-            candidates = candidates.distinct()
-        pending = candidates.join(completed, "url", "left_anti")
+        pending = fetchable_urls(marked.where(F.col("_done").isNull()), "url") if dedupe else pending_urls(source, completed, "url")
         full = 4 * spark.sparkContext.defaultParallelism
         per_chunk = max(chunk_urls, urls_per_task * full, 0 if transport.worker().sleeps else math.ceil(size / MOST_CHUNKS), 1)
         n = chunks or max(1, math.ceil(size / per_chunk))

@@ -67,11 +67,19 @@ def frontier(urls: DataFrame, completed: DataFrame, url_col: str = "url") -> Dat
     return fetchable_urls(urls, url_col).distinct().join(completed, "url", "left_anti")
 
 
-def frontier_stats(requests: DataFrame, completed: DataFrame, url_col: str = "notice_url") -> DataFrame:
-    """URLs read, skipped as invalid, skipped as completed, queued (and distinct)."""
+def marked_urls(requests: DataFrame, completed: DataFrame, url_col: str = "notice_url") -> DataFrame:
+    """Each URL once, null included: the rows that hold it, and whether it is completed (true or null)."""
     marked = completed.select("url", F.lit(True).alias("_done"))
     # One row per address before the join, as null and other repeated values would all meet in one task.
-    urls = requests.groupBy(F.col(url_col).alias("url")).agg(F.count(F.lit(1)).alias("_n")).join(marked, "url", "left")
+    return requests.groupBy(F.col(url_col).alias("url")).agg(F.count(F.lit(1)).alias("_n")).join(marked, "url", "left")
+
+
+def frontier_stats(requests: DataFrame, completed: DataFrame | None = None, url_col: str = "notice_url") -> DataFrame:
+    """URLs read, skipped as invalid, skipped as completed, queued (and distinct).
+
+    Without ``completed``, ``requests`` are what :func:`marked_urls` returned.
+    """
+    urls = requests if completed is None else marked_urls(requests, completed, url_col)
     valid = is_fetchable("url")
     queued = valid & F.col("_done").isNull()
     rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0).cast("bigint"))

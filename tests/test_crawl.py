@@ -77,6 +77,26 @@ def test_outcomes_archive_and_ledger(spark, tmp_path):
     assert read_warc(spark, str(tmp_path / "archive")).count() == 3
 
 
+def test_a_crawl_goes_through_its_input_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    urls = _urls(spark).mapInArrow(counted, "url string")
+    run = c.resumable_crawl(spark, urls, Ledger(str(tmp_path / "ledger")), ReplayTransport(_web(spark)), str(tmp_path / "run"), str(tmp_path / "archive"))
+    assert run.results().count() == 7 and read.value == 10
+
+
+def test_repeated_urls_are_fetched_each_time_if_wanted(spark, tmp_path):
+    ledger = Ledger(str(tmp_path / "ledger"), seed=spark.createDataFrame([("http://a/done",)], "line string"))
+    run = c.resumable_crawl(spark, _urls(spark), ledger, ReplayTransport(_web(spark)), str(tmp_path / "run"), str(tmp_path / "archive"), dedupe=False)
+    assert sorted(r.url for r in run.results().collect()) == [
+        "http://a/404", "http://a/bad", "http://a/down", "http://a/none", "http://a/ok", "http://a/ok", "http://a/slow"]
+
+
 @pytest.mark.parametrize("stop_after", [1, 2, 3])
 def test_resume_equals_unbroken_run(spark, sf001, tmp_path, stop_after):
     from noticeflow.sources.tables import read_table
