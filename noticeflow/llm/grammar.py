@@ -30,9 +30,21 @@ class Grammar(NamedTuple):
         return np.append(self.lengths, 1)[np.where(self.symbols < self.base, len(self.lengths), self.symbols.astype(np.int64) - self.base)]
 
 
+def _packed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of symbols as one number each, twice as wide as a symbol, so that pairs of short symbols are sorted faster."""
+    bits = 8 * first.itemsize
+    wide = np.dtype(f"u{2 * first.itemsize}").type
+    return first.astype(wide) << wide(bits) | second
+
+
+def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = 4 * pairs.itemsize
+    return pairs >> pairs.dtype.type(bits), pairs & pairs.dtype.type((1 << bits) - 1)
+
+
 def _apply(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
     """Replace each of ``pairs``, packed and sorted, by the symbol ``base`` plus its index."""
-    first, second = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+    first, second = _unpacked(pairs)
     opens, closes = np.zeros(base + 1, dtype=bool), np.zeros(base + 1, dtype=bool)
     opens[first] = closes[second] = True
     at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
@@ -45,7 +57,7 @@ def _apply(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
         rule = table[row[symbols[at]] * width + column[symbols[at + 1]]]
         hit = rule >= 0
     else:
-        found = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        found = _packed(symbols[at], symbols[at + 1])
         rule = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
         hit = pairs[rule] == found
     at, rule = at[hit], rule[hit]
@@ -61,12 +73,12 @@ def _apply(symbols: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
 def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS) -> Grammar:
     """The grammar of ``ids``, all below ``base``.  Symbols take 16 bits where the ids leave room for rules, else 32."""
     most = (1 << 16) - base if base < 60_000 else 1 << 16
-    symbols = ids.astype(np.uint32)
+    symbols = ids.astype(np.uint16 if base + most <= 1 << 16 else np.uint32)
     rules, lengths = np.zeros((0, 2), dtype=np.uint32), np.zeros(0, dtype=np.int64)
     for k in range(rounds):
-        packed, counts = np.unique(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:], return_counts=True)
+        packed, counts = np.unique(_packed(symbols[:-1], symbols[1:]), return_counts=True)
         packed, counts = packed[counts >= MIN_COUNT], counts[counts >= MIN_COUNT]
-        pairs = np.stack([packed >> np.uint64(32), packed & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        pairs = np.stack(_unpacked(packed), axis=1).astype(np.uint32)
         size = np.append(np.ones(base, dtype=np.int64), lengths)[pairs].sum(axis=1)
         order = np.lexsort((packed, -counts))
         best = np.sort(order[size[order] <= MAX_EXPANSION][: (most - len(rules)) // (rounds - k)])

@@ -54,6 +54,21 @@ def test_words_are_encoded_as_in_whole_texts(tokenizer_text, plain):
         assert [ids.tolist() for ids in encoder.texts(pa.array(texts))] == [plain(text) for text in texts]
 
 
+def test_marks_at_the_end_of_a_word_are_encoded_apart(tokenizer_text, plain):
+    encoder = Encoder(tokenizer_text, 0)
+    text = "The river, the river. a river! (river) river?! river"
+    assert encoder.texts(pa.array([text]))[0].tolist() == plain(text)
+    assert [word for word in encoder.known if word.startswith("river")] == ["river"]
+
+
+def test_marks_next_to_other_characters_are_encoded_as_in_whole_texts(tokenizer_text, plain):
+    rng = random.Random(8)
+    # Texts made up for the test.
+    pieces = ["a", "Str", "ß", "é", "×", "日", "。", "\u0301", "7", "²", "'", "'s", "'ll", ",", ".", "!", "...", "--", "(", ")", "\n", "\n\n", "\u00a0", " ", " ", " "]
+    texts = ["".join(rng.choice(pieces) for _ in range(14)) for _ in range(20_000)]
+    assert [ids.tolist() for ids in Encoder(tokenizer_text, 0).texts(pa.array(texts))] == [plain(text) for text in texts]
+
+
 def test_files_read_back_in_order(spark, tokenizer_text, plain):
     rng = random.Random(4)
     texts = [*ODD_TEXTS, None] + [" ".join(rng.choice("The river ran down to the sea".split()) for _ in range(rng.randint(0, 60))) for _ in range(700)]
@@ -86,6 +101,16 @@ def test_pairs_are_replaced_alike_with_and_without_a_table(monkeypatch):
     assert np.array_equal(expand(quick), ids)
 
 
+@pytest.mark.parametrize("base", [300, 50_257, 64_000])
+def test_pairs_take_twice_the_room_of_a_symbol(monkeypatch, base):
+    widths = set()
+    replace = grammar._apply
+    monkeypatch.setattr(grammar, "_apply", lambda symbols, pairs, first: widths.add((symbols.itemsize, pairs.itemsize)) or replace(symbols, pairs, first))
+    ids = np.random.default_rng(5).zipf(1.5, 20_000) % base
+    assert np.array_equal(expand(compress(ids, base)), ids)
+    assert widths == {(4, 8) if base == 64_000 else (2, 4)}
+
+
 def test_words_that_come_again_stay_known(tokenizer_text, plain, monkeypatch):
     monkeypatch.setattr(token_archive, "KNOWN_WORDS", 40)
     encoder = Encoder(tokenizer_text, 0)
